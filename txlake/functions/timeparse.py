@@ -17,43 +17,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txlake.functions.timecols import MICROS_PER_SECOND
 
-# Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction,
-# 8 offset sign, 9 offset hours, 10 offset minutes.
 EVENT_TIME_PATTERN = (
-    r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?"
-    r"(?:[T ](\d{1,2})(?::(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?)?)?"
-    r"(?:Z|([+-])(\d{2}):?(\d{2}))?\s*$"
+    r"^\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?"
+    r"(?:[T ]\d{1,2}(?::\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?)?"
+    r"(?:Z|[+-]\d{2}:?\d{2})?$"
 )
 
-
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, idx)
-
-
-def _int_or(text: Column, idx: int, default: int) -> Column:
-    g = _group(text, idx)
-    return F.when(g == "", F.lit(default)).otherwise(g.cast("int"))
+# Rewrites that complete a text matching the grammar into the full form
+# yyyy-M-dTH:m:s[.f](Z|offset), which Spark's own parser reads exactly.
+_COMPLETIONS = [
+    (r"^(\d{4})(?![\d-])", "$1-01-01"),
+    (r"^(\d{4}-\d{1,2})(?![\d-])", "$1-01"),
+    (r"^(\d{4}-\d{1,2}-\d{1,2})(?![T \d])", "$1T00:00:00"),
+    (r"^([^T ]+[T ]\d{1,2})(?![:\d])", "$1:00:00"),
+    (r"^([^T ]+[T ]\d{1,2}:\d{1,2})(?![:\d])", "$1:00"),
+    (r"^([^T ]+[T ]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d+)?)$", "$1Z"),
+]
 
 
 def parse_event_time(col: Column | str) -> Column:
-    """Parse ISO-8601 text into a TimestampType instant; null when unreadable."""
+    """Parse ISO-8601 text into a TimestampType instant; null when unreadable.
+
+    The text is checked against the grammar once, completed to a full
+    date-time with an explicit zone, and read by Spark's native parser, which
+    rejects impossible dates and times. The explicit zone makes the result
+    independent of the session time zone.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    ok = text.rlike(EVENT_TIME_PATTERN)
-    year = _group(text, 1).cast("int")
-    month = _int_or(text, 2, 1)
-    day = _int_or(text, 3, 1)
-    hour = _int_or(text, 4, 0)
-    minute = _int_or(text, 5, 0)
-    second = _int_or(text, 6, 0)
-    fraction = F.rpad(F.substring(_group(text, 7), 1, 6), 6, "0").cast("int")
-    sign = F.when(_group(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = _int_or(text, 9, 0)
-    off_m = _int_or(text, 10, 0)
-    in_range = (second <= 59) & (off_h <= 23) & (off_m <= 59)
-    whole = F.when(in_range, second).cast("decimal(8,6)")
-    local = F.try_make_timestamp(year, month, day, hour, minute, whole, F.lit("UTC"))
-    offset_micros = sign * (off_h * 3600 + off_m * 60).cast("long") * F.lit(MICROS_PER_SECOND)
-    micros = F.unix_micros(local) + fraction.cast("long") - offset_micros
-    return F.when(ok & in_range & local.isNotNull(), F.timestamp_micros(micros))
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    full = trimmed
+    for pattern, replacement in _COMPLETIONS:
+        full = F.regexp_replace(full, pattern, replacement)
+    return F.when(trimmed.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(full))

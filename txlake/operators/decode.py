@@ -14,6 +14,9 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNum
 
 
 def json_decode(df: DataFrame, text_col: str = "raw_value") -> DataFrame:
-    """Add the seven payload fields read from ``text_col``; never drops a row."""
-    parsed = F.from_json(F.col(text_col), EVENT_SCHEMA, _JSON_OPTIONS)
-    return df.withColumns({name: parsed.getField(name) for name in EVENT_FIELDS})
+    """Add the seven payload fields read from ``text_col``; never drops a row.
+
+    The payload is parsed once into a struct, then flattened.
+    """
+    parsed = df.withColumn("_payload", F.from_json(F.col(text_col), EVENT_SCHEMA, _JSON_OPTIONS))
+    return parsed.withColumns({name: F.col("_payload").getField(name) for name in EVENT_FIELDS}).drop("_payload")

@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlake.functions import trigger_clock
+from txlake.functions import trigger_clock, utc_date
+from txlake.functions.rows import evaluate_once
 from txlake.operators import dedup, gold, lateness, quality
 from txlake.operators.decode import json_decode
 from txlake.operators.envelope import envelope_project
 from txlake.operators.silver import silver_project
-from txlake.operators.stamping import Clock, audit_stamp, bronze_event_date, event_time_parse
+from txlake.operators.stamping import Clock, audit_stamp, event_time_parse
 from txlake.schemas import BRONZE_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 
 
@@ -55,16 +56,22 @@ class MedallionPlan:
         with_batch = decoded.withColumn("batch_id", self.batch_of.cast("long"))
         return with_batch.withColumn("bronze_ingest_ts", self._clock()(F.col("batch_id")))
 
+    @cached_property
+    def timed(self) -> DataFrame:
+        """Bronze columns plus ``event_ts``; the event time is parsed once and feeds the event date."""
+        with_ts = event_time_parse(self.stamped)
+        return with_ts.withColumn("event_date", F.coalesce(utc_date("event_ts"), utc_date("bronze_ingest_ts")))
+
     @cached_property
     def bronze(self) -> DataFrame:
         """Every record, good or bad, with provenance, raw text, payload fields, event date and batch."""
-        return bronze_event_date(self.stamped).select(*BRONZE_COLUMNS)
+        return self.timed.select(*BRONZE_COLUMNS)
 
     @cached_property
     def checked(self) -> DataFrame:
         """Bronze plus ``event_ts`` and the lake's ``failure_reason`` (null when valid)."""
-        with_ts = event_time_parse(self.bronze)
-        return with_ts.withColumn("failure_reason", quality.failure_reason())
+        verdict = self.timed.select(*BRONZE_COLUMNS, "event_ts").withColumn("failure_reason", quality.failure_reason())
+        return evaluate_once(verdict)
 
     @cached_property
     def quarantine(self) -> DataFrame:
