@@ -119,10 +119,12 @@ STORED_SNAPSHOT_SCHEMA = T.StructType(
 )
 
 # Layer name -> (folder under the lake root, schema, partition columns).
+# ``write_id`` identifies one write (a streaming micro-batch, or one backfill);
+# it is a directory level only, so that a retried write replaces its own files.
 LAYERS = {
-    "bronze": ("bronze/transactions", BRONZE_SCHEMA, ["event_date", "batch_id"]),
-    "quarantine": ("quarantine/transactions", QUARANTINE_SCHEMA, ["batch_id"]),
-    "silver": ("silver/transactions", SILVER_SCHEMA, ["event_date", "batch_id"]),
-    "gold": ("gold/metrics", GOLD_SCHEMA, ["window_date", "batch_id"]),
+    "bronze": ("bronze/transactions", BRONZE_SCHEMA, ["event_date", "write_id"]),
+    "quarantine": ("quarantine/transactions", QUARANTINE_SCHEMA, ["write_id"]),
+    "silver": ("silver/transactions", SILVER_SCHEMA, ["event_date", "write_id"]),
+    "gold": ("gold/metrics", GOLD_SCHEMA, ["window_date", "write_id"]),
     "snapshot": ("gold/snapshot", STORED_SNAPSHOT_SCHEMA, []),
 }

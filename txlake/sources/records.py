@@ -54,7 +54,7 @@ def record_file_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     Stands in for ``kafka_source`` where no broker is reachable: same columns,
     the checkpoint remembers which segments were consumed.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path).select(*RECORD_COLUMNS)
