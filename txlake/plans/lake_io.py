@@ -130,6 +130,13 @@ def lake_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("report", "row")
 
 
+# Trigger intervals per replayed micro-batch: ten minutes for the medallion
+# jobs (batch-scoped results do not depend on it), one minute for the
+# watermarked views, whose watermark advances once per micro-batch.
+SEGMENT_INTERVALS = 60
+WATERMARK_SEGMENT_INTERVALS = 6
+
+
 def _stage_segments(spark: SparkSession, folder: str, intervals_per_segment: int) -> str:
     staged = new_run_dir(spark, "topic")
     write_topic_segments(read_records(spark, table_path(folder, "tx_records")), staged, intervals_per_segment)
@@ -139,7 +146,7 @@ def _stage_segments(spark: SparkSession, folder: str, intervals_per_segment: int
 def kafka_source(spark: SparkSession, folder: str) -> DataFrame:
     """The recorded topic replayed as a stream from its earliest segment, copied unchanged into a file sink."""
     run = new_run_dir(spark, "source")
-    staged = _stage_segments(spark, folder, 60)
+    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
     stream = record_file_stream(spark, staged, max_files_per_trigger=1)
     query = (
         stream.writeStream.format("parquet")
@@ -155,7 +162,7 @@ def kafka_source(spark: SparkSession, folder: str) -> DataFrame:
 def medallion_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming job over the replayed topic until it is consumed; return the final Silver table."""
     run = new_run_dir(spark, "stream")
-    staged = _stage_segments(spark, folder, 60)
+    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
     job = MedallionStream(f"{run}/lake")
     job.start(record_file_stream(spark, staged), f"{run}/checkpoint", available_now=True).awaitTermination()
     return lake_scan(spark, f"{run}/lake", "silver")
@@ -164,7 +171,7 @@ def medallion_stream(spark: SparkSession, folder: str) -> DataFrame:
 def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the job between two layer writes of its second micro-batch, restart it, return the final Silver."""
     run = new_run_dir(spark, "resume")
-    staged = _stage_segments(spark, folder, 60)
+    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
     lake, checkpoint = f"{run}/lake", f"{run}/checkpoint"
     crashing = MedallionStream(lake, fail_after=(1, "silver"))
     query = crashing.start(record_file_stream(spark, staged), checkpoint, available_now=True)
@@ -184,7 +191,7 @@ def replay_from_earliest(spark: SparkSession, folder: str) -> DataFrame:
     deduplication span the whole table.
     """
     run = new_run_dir(spark, "replay")
-    staged = _stage_segments(spark, folder, 60)
+    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
     job = MedallionStream(f"{run}/lake", batch_key="trigger")
     source = record_file_stream(spark, staged, max_files_per_trigger=None)
     job.start(source, f"{run}/checkpoint", available_now=True).awaitTermination()
@@ -194,7 +201,7 @@ def replay_from_earliest(spark: SparkSession, folder: str) -> DataFrame:
 def dlq_validator_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the replayed topic as a stream; return every dead letter published to the DLQ topic."""
     run = new_run_dir(spark, "dlq")
-    staged = _stage_segments(spark, folder, 60)
+    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
     topics = f"{run}/topics"
 
     def publish(letters: DataFrame, spark_batch_id: int) -> None:
@@ -222,7 +229,7 @@ def _append_stream(df: DataFrame, run: str) -> DataFrame:
 def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer one-minute totals with a ten-minute watermark; each window appended once when final."""
     run = new_run_dir(spark, "watermark")
-    staged = _stage_segments(spark, folder, 6)
+    staged = _stage_segments(spark, folder, WATERMARK_SEGMENT_INTERVALS)
     totals = watermarked_window_totals(record_file_stream(spark, staged))
     return _append_stream(totals, run)
 
@@ -230,7 +237,7 @@ def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_within_watermark_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events of the replayed topic without event-id duplicates across batches within the watermark."""
     run = new_run_dir(spark, "dedup")
-    staged = _stage_segments(spark, folder, 6)
+    staged = _stage_segments(spark, folder, WATERMARK_SEGMENT_INTERVALS)
     events = dedup_within_watermark(record_file_stream(spark, staged))
     cols = ["event_id", "transaction_id", "customer_id", "amount", "currency", "merchant", "event_ts"]
     return _append_stream(events.select(*cols, "kafka_partition", "kafka_offset", "batch_id"), run)
