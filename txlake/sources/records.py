@@ -18,9 +18,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A recorded topic (Parquet with the Kafka source columns) as a static DataFrame."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+def read_records(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A recorded topic (Parquet with the Kafka source columns) as a static DataFrame.
+
+    Decoding payloads is the costly per-row step. When the files yield fewer
+    input splits than the cluster has cores (a small dump, or one large
+    unsplittable row group), the raw records are spread round-robin over
+    ``min_partitions`` tasks (default: the default parallelism) before decoding;
+    a dump with enough splits is read as it is, without a shuffle.
+    """
+    df = spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def kafka_source(
