@@ -1,10 +1,15 @@
 """Per-batch lateness: drop valid events too far behind the batch's newest one.
 
-The cutoff of a batch is an aggregate over its valid rows. It is computed as a
+The cutoff of a batch is an aggregate over its valid rows, computed as a
 grouped aggregate (partial aggregation before the shuffle) and joined back on
-``batch_id``; the per-batch table has one row per batch, so adaptive execution
-turns the join into a broadcast once it has measured that side. A window over
-``batch_id`` would instead send a whole batch to one task.
+``batch_id``. A window over ``batch_id`` would instead send a whole batch - a
+whole replay, when the log is read as one batch - to one task.
+
+The cutoff table has one row per batch, so it grows with the time span, not
+with the data. ``sized_cutoffs`` materialises it in the checkpoint folder,
+counts it, and marks it for broadcast only below a fixed row bound; above it
+the join stays a shuffle join, which adaptive execution can split when a batch
+is skewed.
 """
 
 from __future__ import annotations
@@ -24,9 +29,32 @@ def batch_cutoffs(valid: DataFrame, lateness: str = DEFAULT_LATENESS, batch_col:
     )
 
 
-def with_cutoff(valid: DataFrame, lateness: str = DEFAULT_LATENESS, batch_col: str = "batch_id") -> DataFrame:
-    """Valid rows with their batch's ``max_event_ts`` and ``cutoff``."""
-    return valid.join(batch_cutoffs(valid, lateness, batch_col), batch_col, "inner")
+# Up to this many batches (~3.5 days of 10-second batches; ~24 bytes a row) the
+# cutoff table is broadcast.
+MAX_BROADCAST_BATCHES = 30_000
+
+
+def sized_cutoffs(cutoffs: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_BATCHES) -> DataFrame:
+    """The cutoff table, checkpointed and counted; broadcast only when its row count is within the bound."""
+    from txlake.session import work_root
+
+    work_root(cutoffs.sparkSession)
+    stored = cutoffs.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+
+
+def with_cutoff(
+    valid: DataFrame,
+    lateness: str = DEFAULT_LATENESS,
+    batch_col: str = "batch_id",
+    cutoffs: DataFrame | None = None,
+) -> DataFrame:
+    """Valid rows with their batch's ``max_event_ts`` and ``cutoff``.
+
+    ``cutoffs`` may be given already computed (for example by ``sized_cutoffs``).
+    """
+    table = cutoffs if cutoffs is not None else batch_cutoffs(valid, lateness, batch_col)
+    return valid.join(table, batch_col, "inner")
 
 
 def late_filter(valid: DataFrame, lateness: str = DEFAULT_LATENESS, batch_col: str = "batch_id") -> DataFrame:
@@ -36,19 +64,18 @@ def late_filter(valid: DataFrame, lateness: str = DEFAULT_LATENESS, batch_col: s
     )
 
 
-def late_rejects(valid: DataFrame, lateness: str = DEFAULT_LATENESS, batch_col: str = "batch_id") -> DataFrame:
-    """Rows dropped as late, with the cutoff and how many seconds before it they fall."""
-    late = with_cutoff(valid, lateness, batch_col).filter(F.col("event_ts") < F.col("cutoff"))
+def late_rejects(with_cutoffs: DataFrame) -> DataFrame:
+    """Rows dropped as late (from ``with_cutoff`` rows), with the cutoff and how many seconds before it they fall."""
+    late = with_cutoffs.filter(F.col("event_ts") < F.col("cutoff"))
     return late.withColumn(
         "lateness_seconds", (F.unix_micros("cutoff") - F.unix_micros("event_ts")).cast("double") / F.lit(1e6)
     )
 
 
-def cutoff_summary(valid: DataFrame, lateness: str = DEFAULT_LATENESS, batch_col: str = "batch_id") -> DataFrame:
-    """Per batch: newest valid event, cutoff, valid rows and rows before the cutoff."""
+def cutoff_summary(with_cutoffs: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Per batch: newest valid event, cutoff, valid rows and rows before the cutoff (from ``with_cutoff`` rows)."""
     return (
-        with_cutoff(valid, lateness, batch_col)
-        .groupBy(batch_col, "max_event_ts", "cutoff")
+        with_cutoffs.groupBy(batch_col, "max_event_ts", "cutoff")
         .agg(F.count(F.lit(1)).alias("valid_rows"), F.count_if(F.col("event_ts") < F.col("cutoff")).alias("late_rows"))
         .select(batch_col, "max_event_ts", "cutoff", "valid_rows", "late_rows")
     )

@@ -75,10 +75,7 @@ def late_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    from txlake.operators.lateness import cutoff_summary
-
-    plan = medallion(spark, folder)
-    return cutoff_summary(plan.valid, plan.lateness)
+    return medallion(spark, folder).cutoff_summary
 
 
 def late_rejects(spark: SparkSession, folder: str) -> DataFrame:

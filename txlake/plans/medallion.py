@@ -30,7 +30,9 @@ class MedallionPlan:
 
     ``batch_of`` overrides how records map to batches (default: the trigger
     interval of their broker time); a streaming job passes a literal for
-    Spark's own batch id.
+    Spark's own batch id. ``few_batches`` says the records span few batches
+    (a streaming micro-batch), so the cutoff table is broadcast without being
+    materialised and counted first.
     """
 
     records: DataFrame
@@ -39,6 +41,7 @@ class MedallionPlan:
     default_currency: str = "USD"
     clock: Clock | None = None
     batch_of: Column | None = None
+    few_batches: bool = False
 
     def _clock(self) -> Clock:
         return self.clock or (lambda b: trigger_clock(b, self.trigger_seconds))
@@ -84,9 +87,15 @@ class MedallionPlan:
         kept = self.checked.filter(F.col("failure_reason").isNull()).drop("failure_reason")
         return quality.event_id_fallback(quality.currency_default(kept, self.default_currency))
 
+    @cached_property
+    def cutoffs(self) -> DataFrame:
+        """One row per batch with valid rows: ``max_event_ts`` and ``cutoff``, sized for the join."""
+        table = lateness.batch_cutoffs(self.valid, self.lateness)
+        return F.broadcast(table) if self.few_batches else lateness.sized_cutoffs(table)
+
     @cached_property
     def valid_with_cutoff(self) -> DataFrame:
-        return lateness.with_cutoff(self.valid, self.lateness)
+        return lateness.with_cutoff(self.valid, self.lateness, cutoffs=self.cutoffs)
 
     @cached_property
     def on_time(self) -> DataFrame:
@@ -95,7 +104,12 @@ class MedallionPlan:
 
     @cached_property
     def late(self) -> DataFrame:
-        return lateness.late_rejects(self.valid, self.lateness)
+        return lateness.late_rejects(self.valid_with_cutoff)
+
+    @cached_property
+    def cutoff_summary(self) -> DataFrame:
+        """Per batch: newest valid event time, cutoff, valid rows and late rows."""
+        return lateness.cutoff_summary(self.valid_with_cutoff)
 
     @cached_property
     def after_event_dedup(self) -> DataFrame:
@@ -134,7 +148,7 @@ class MedallionPlan:
             F.count(F.lit(1)).alias("bronze_rows"),
             F.count_if(F.col("failure_reason").isNotNull()).alias("quarantine_rows"),
         )
-        cut = lateness.cutoff_summary(self.valid, self.lateness).select("batch_id", "valid_rows", "late_rows")
+        cut = self.cutoff_summary.select("batch_id", "valid_rows", "late_rows")
         silver_rows = self.silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("silver_rows"))
         joined = per_batch.join(cut, "batch_id", "left").join(silver_rows, "batch_id", "left")
         zero = F.lit(0).cast("long")
