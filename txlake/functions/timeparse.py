@@ -18,35 +18,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Group 1: the date and time; group 2: ``Z`` or the offset.
 EVENT_TIME_PATTERN = (
-    r"^\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?"
-    r"(?:[T ]\d{1,2}(?::\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?)?"
-    r"(?:Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?"
+    r"(?:[T ]\d{1,2}(?::\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?)?)"
+    r"(Z|[+-]\d{2}:?\d{2})?$"
 )
 
-# Rewrites that complete a text matching the grammar into the full form
-# yyyy-M-dTH:m:s[.f](Z|offset), which Spark's own parser reads exactly.
+# Rewrites that complete the date and time into the full form yyyy-M-dTH:m:s[.f].
 _COMPLETIONS = [
-    (r"^(\d{4})(?![\d-])", "$1-01-01"),
-    (r"^(\d{4}-\d{1,2})(?![\d-])", "$1-01"),
-    (r"^(\d{4}-\d{1,2}-\d{1,2})(?![T \d])", "$1T00:00:00"),
-    (r"^([^T ]+[T ]\d{1,2})(?![:\d])", "$1:00:00"),
-    (r"^([^T ]+[T ]\d{1,2}:\d{1,2})(?![:\d])", "$1:00"),
-    (r"^([^T ]+[T ]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d+)?)$", "$1Z"),
+    (r"^(\d{4})(?=[T ]|$)", "$1-01-01"),
+    (r"^(\d{4}-\d{1,2})(?=[T ]|$)", "$1-01"),
+    (r"^(\d{4}-\d{1,2}-\d{1,2})$", "$1T00:00:00"),
+    (r"^(\S+[T ]\d{1,2})$", "$1:00:00"),
+    (r"^(\S+[T ]\d{1,2}:\d{1,2})$", "$1:00"),
 ]
 
 
 def parse_event_time(col: Column | str) -> Column:
     """Parse ISO-8601 text into a TimestampType instant; null when unreadable.
 
-    The text is checked against the grammar once, completed to a full
-    date-time with an explicit zone, and read by Spark's native parser, which
+    The grammar's regular expression splits the text into its date-time and
+    its zone; the date-time is completed to a full form, the zone written as
+    ``Z`` or ``+hh:mm``, and the result read by Spark's native parser, which
     rejects impossible dates and times. The explicit zone makes the result
     independent of the session time zone.
     """
     text = F.col(col) if isinstance(col, str) else col
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    full = trimmed
+    body = F.regexp_extract(trimmed, EVENT_TIME_PATTERN, 1)
+    zone = F.regexp_extract(trimmed, EVENT_TIME_PATTERN, 2)
+    full = body
     for pattern, replacement in _COMPLETIONS:
         full = F.regexp_replace(full, pattern, replacement)
-    return F.when(trimmed.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(full))
+    offset = F.when(zone.isin("", "Z"), F.lit("Z")).otherwise(
+        F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})$", "$1:$2")
+    )
+    return F.when(body != "", F.try_to_timestamp(F.concat(full, offset)))

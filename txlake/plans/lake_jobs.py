@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlake.operators import reports
+from txlake.operators import gold, reports
 from txlake.plans.medallion import MedallionPlan
 from txlake.sources.records import read_records, table_path
 from txlake.schemas import BRONZE_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
@@ -118,9 +118,7 @@ def batch_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_reaggregated(spark: SparkSession, folder: str) -> DataFrame:
-    from txlake.operators.gold import gold_reaggregated as merge
-
-    return merge(medallion(spark, folder).gold)
+    return gold.gold_reaggregated(medallion(spark, folder).gold)
 
 
 def silver_global_dedup(spark: SparkSession, folder: str) -> DataFrame:
