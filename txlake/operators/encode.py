@@ -12,8 +12,8 @@ def event_encode(events: DataFrame) -> DataFrame:
     """``(key, value)`` records: key is the customer id as decimal text, or ``unknown`` when null or 0.
 
     The value is one JSON object with exactly the seven fields; nulls are
-    written as explicit JSON nulls and NaN amounts as the ``NaN`` literal that
-    the lake's reader accepts.
+    written as explicit JSON nulls, and NaN or infinite amounts as the texts
+    ``"NaN"`` / ``"Infinity"``, which the lake's reader takes back as those values.
     """
     key = F.when(F.col("customer_id").isNull() | (F.col("customer_id") == 0), F.lit("unknown")).otherwise(
         F.col("customer_id").cast("string")
