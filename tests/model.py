@@ -100,7 +100,7 @@ def event_time(text):
         local = datetime(int(y), int(mo or 1), int(d or 1), int(h or 0), int(mi or 0), int(s or 0), tzinfo=timezone.utc)
     except ValueError:
         return None
-    if oh is not None and (int(oh) > 18 or int(om) > 59):
+    if oh is not None and (int(oh) > 23 or int(om) > 59):
         return None
     micros = int((frac or "").ljust(6, "0")[:6] or 0)
     offset = 0 if sign is None else (1 if sign == "+" else -1) * (int(oh) * 3600 + int(om) * 60)

@@ -16,7 +16,8 @@ EDGE_TIMES = [
     "2024-03-10T01:02Z", "20240310T000102Z", "1710028800", "12:00:00", "yesterday", "not-a-time", "",
     "2024-02-30", "2024-02-29", "2023-02-29", "2024-13-01", "2024-03-10T24:00", "2024-03-10T23:59:60",
     "2024-13-45T99:00:00Z", "2024-03-10T01:02:03.", "\t2024-03-10T01:02:03Z\n", "2024-03-10  01:02",
-    "2024-03-10T01:02:03+5:30", None,
+    "2024-03-10T01:02:03+5:30", "2024-03-10T01:02:03+23:59", "2024-03-10T01:02:03-1900", "2024-03-10T01:02+24:00",
+    "2024-03-10T01:02:03+05:60", None,
 ]
 
 

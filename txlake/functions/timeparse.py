@@ -39,10 +39,10 @@ def parse_event_time(col: Column | str) -> Column:
     """Parse ISO-8601 text into a TimestampType instant; null when unreadable.
 
     The grammar's regular expression splits the text into its date-time and
-    its zone; the date-time is completed to a full form, the zone written as
-    ``Z`` or ``+hh:mm``, and the result read by Spark's native parser, which
-    rejects impossible dates and times. The explicit zone makes the result
-    independent of the session time zone.
+    its zone. The date-time is completed to a full form and read as UTC by
+    Spark's native parser, which rejects impossible dates and times; the
+    offset (up to 23:59 either way) is then taken off in microseconds. The
+    result does not depend on the session time zone.
     """
     text = F.col(col) if isinstance(col, str) else col
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -51,7 +51,11 @@ def parse_event_time(col: Column | str) -> Column:
     full = body
     for pattern, replacement in _COMPLETIONS:
         full = F.regexp_replace(full, pattern, replacement)
-    offset = F.when(zone.isin("", "Z"), F.lit("Z")).otherwise(
-        F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})$", "$1:$2")
-    )
-    return F.when(body != "", F.try_to_timestamp(F.concat(full, offset)))
+    local = F.try_to_timestamp(F.concat(full, F.lit("Z")))
+    has_offset = ~zone.isin("", "Z")
+    hours = F.when(has_offset, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
+    minutes = F.when(has_offset, F.substring(zone, -2, 2).cast("int")).otherwise(F.lit(0))
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    shift = sign * (hours * 3600 + minutes * 60).cast("long") * F.lit(1_000_000)
+    in_range = (hours <= 23) & (minutes <= 59)
+    return F.when((body != "") & in_range, F.timestamp_micros(F.unix_micros(local) - shift))
