@@ -130,10 +130,10 @@ def lake_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("report", "row")
 
 
-# Trigger intervals per replayed micro-batch: ten minutes for the medallion
+# Trigger intervals per replayed micro-batch: thirty minutes for the medallion
 # jobs (batch-scoped results do not depend on it), one minute for the
 # watermarked views, whose watermark advances once per micro-batch.
-SEGMENT_INTERVALS = 60
+SEGMENT_INTERVALS = 180
 WATERMARK_SEGMENT_INTERVALS = 6
 
 
