@@ -154,3 +154,22 @@ def test_event_encode_round_trip(spark, small_dir):
     decoded = MedallionPlan(records).bronze.select("transaction_id", "customer_id", "amount", "currency", "merchant",
                                                    "timestamp", "event_id")
     assert decoded.exceptAll(outbox).count() == 0
+
+
+def test_empty_and_all_rejected_micro_batches(spark):
+    from datetime import datetime
+
+    from txlake.schemas import RECORD_SCHEMA
+
+    run = new_run_dir(spark, "test-empty")
+    job = MedallionStream(f"{run}/lake")
+    job.process(spark.createDataFrame([], RECORD_SCHEMA), 0)
+    assert not os.path.exists(f"{run}/lake".replace("file:", ""))
+    # A made-up record that every rule set rejects: no transaction id.
+    bad = [(b"7", b'{"customer_id": 7, "amount": 1, "timestamp": "2024-01-01T00:00:00Z"}', "transactions", 0, 1,
+            datetime(2024, 1, 1), 0)]
+    job.process(spark.createDataFrame(bad, RECORD_SCHEMA), 1)
+    assert lake_scan(spark, f"{run}/lake", "bronze").count() == 1
+    assert lake_scan(spark, f"{run}/lake", "quarantine").count() == 1
+    assert lake_scan(spark, f"{run}/lake", "silver").count() == 0
+    assert read_snapshot(spark, f"{run}/lake").count() == 0
