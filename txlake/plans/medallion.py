@@ -93,6 +93,7 @@ class MedallionPlan:
         table = lateness.batch_cutoffs(self.valid, self.lateness)
         return F.broadcast(table) if self.few_batches else lateness.sized_cutoffs(table)
 
+
     @cached_property
     def valid_with_cutoff(self) -> DataFrame:
         return lateness.with_cutoff(self.valid, self.lateness, cutoffs=self.cutoffs)
