@@ -3,7 +3,6 @@ import random
 from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import functions as F
 
 from tests import model
 from txlake.functions import minute_start, parse_event_time, round_half_away, trigger_batch_id, utc_date

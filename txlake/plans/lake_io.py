@@ -98,18 +98,11 @@ def lake_reports(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
 
 
 def reports_table(found: dict[str, DataFrame]) -> DataFrame | None:
-    """All reports as one table: report name, row number within the report, the row as JSON."""
-    tables = []
-    for i, (name, df) in enumerate(found.items()):
-        rows = df.withColumn("_n", F.monotonically_increasing_id())
-        tables.append(
-            rows.select(
-                F.lit(i).alias("report_order"),
-                F.lit(name).alias("report"),
-                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
-                "_n",
-            )
-        )
+    """All reports as one table: the report's name and each of its rows as JSON."""
+    tables = [
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+        for name, df in found.items()
+    ]
     if not tables:
         return None
     out = tables[0]
@@ -124,10 +117,7 @@ def lake_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     build_lake(_plan(spark, folder), lake)
     history = read_table(spark, folder, "silver_history")
     write_layer(history, lake, "silver", write_id=1)
-    found = lake_reports(spark, lake)
-    ordered = {name: df.coalesce(1) for name, df in found.items()}
-    table = reports_table(ordered)
-    return table.select("report", "row")
+    return reports_table(lake_reports(spark, lake))
 
 
 # Trigger intervals per replayed micro-batch: thirty minutes for the medallion
