@@ -81,10 +81,11 @@ def test_snapshot_keeps_newest_batch(spark, plan):
     lake = new_run_dir(spark, "test-snapshot")
     snaps = plan.snapshots
     top = snaps.agg(F.max("batch_id")).first()[0]
-    assert write_snapshot(snaps, lake)
-    assert not write_snapshot(snaps.filter(F.col("batch_id") < top), lake)
-    stored = lake_scan(spark, lake, "snapshot").first()
-    assert stored.batch_id == top
+    assert write_snapshot(snaps, lake) == top
+    before = lake_scan(spark, lake, "snapshot").first()
+    assert write_snapshot(snaps.filter(F.col("batch_id") < top), lake) == top
+    after = lake_scan(spark, lake, "snapshot").first()
+    assert after.batch_id == top and after.as_of == before.as_of
 
 
 def _staged(spark, folder, intervals):
