@@ -182,3 +182,30 @@ def test_result_does_not_depend_on_partitioning(spark, odd_dir):
     a = MedallionPlan(recs).silver.select("batch_id", "transaction_id", "kafka_offset")
     b = MedallionPlan(recs.repartition(7, "offset")).silver.select("batch_id", "transaction_id", "kafka_offset")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_layer_laws(case):
+    _, plan, _ = case
+    from txlake.functions import minute_start
+    from txlake.operators.gold import gold_reaggregated
+
+    merged = gold_reaggregated(plan.gold).select("window_start", "customer_id", "transaction_count", "total_revenue")
+    per_minute = plan.silver.groupBy(minute_start("event_ts").alias("window_start"), "customer_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_revenue")
+    )
+    keys = ["window_start", "customer_id"]
+    joined = merged.alias("g").join(per_minute.alias("s"), keys, "full_outer")
+    assert joined.filter(F.col("g.transaction_count") != F.col("s.transaction_count")).count() == 0
+    assert joined.filter(F.col("g.transaction_count").isNull() | F.col("s.transaction_count").isNull()).count() == 0
+    close = F.abs(F.col("g.total_revenue") - F.col("s.total_revenue")) <= 1e-6 * F.abs(F.col("s.total_revenue")) + 1e-9
+    assert joined.filter(~(close | (F.isnan("g.total_revenue") & F.isnan("s.total_revenue")))).count() == 0
+
+    bad = plan.silver.filter(
+        F.col("transaction_id").isNull() | F.col("customer_id").isNull() | F.col("event_ts").isNull()
+        | ~((F.col("amount") > 0) | F.isnan("amount"))
+    )
+    assert bad.count() == 0
+
+    late = plan.late.select("kafka_partition", "kafka_offset")
+    assert late.join(plan.quarantine, ["kafka_partition", "kafka_offset"]).count() == 0
+    assert late.join(plan.silver, ["kafka_partition", "kafka_offset"]).count() == 0
