@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from txlake.operators import reports
 from txlake.operators.encode import event_encode as encode
 from txlake.plans.medallion import MedallionPlan
-from txlake.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from txlake.operators.silver import silver_project
+from txlake.schemas import RECORD_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS
 from txlake.session import new_run_dir
 from txlake.sinks.lake import lake_scan, read_snapshot, write_layer, write_snapshot
 from txlake.sinks.topics import read_topic_folder, topic_folder_sink
@@ -225,12 +226,11 @@ def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_within_watermark_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid events of the replayed topic without event-id duplicates across batches within the watermark."""
+    """Silver rows of the replayed topic, event-id duplicates removed across batches within the watermark."""
     run = new_run_dir(spark, "dedup")
     staged = _stage_segments(spark, folder, WATERMARK_SEGMENT_INTERVALS)
-    events = dedup_within_watermark(record_file_stream(spark, staged))
-    cols = ["event_id", "transaction_id", "customer_id", "amount", "currency", "merchant", "event_ts"]
-    return _append_stream(events.select(*cols, "kafka_partition", "kafka_offset", "batch_id"), run)
+    events = silver_project(dedup_within_watermark(record_file_stream(spark, staged)))
+    return _append_stream(events, run).select(*SILVER_COLUMNS)
 
 
 def event_publish(spark: SparkSession, folder: str) -> DataFrame:
