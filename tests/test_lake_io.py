@@ -174,3 +174,17 @@ def test_empty_and_all_rejected_micro_batches(spark):
     assert lake_scan(spark, f"{run}/lake", "quarantine").count() == 1
     assert lake_scan(spark, f"{run}/lake", "silver").count() == 0
     assert read_snapshot(spark, f"{run}/lake").count() == 0
+
+
+def test_reports_cover_only_written_layers(spark, plan):
+    from txlake.plans.lake_io import reports_table
+
+    lake = new_run_dir(spark, "test-reports")
+    write_layer(plan.silver, lake, "silver")
+    found = lake_reports(spark, lake)
+    assert set(found) == {"silver_totals", "silver_top_customers", "silver_per_minute"}
+    table = reports_table(found)
+    assert table.columns == ["report", "row"]
+    rows = table.collect()
+    assert {r.report for r in rows} == set(found)
+    assert all(json.loads(r.row) for r in rows)
