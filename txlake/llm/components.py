@@ -2,35 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlake.llm.tables import materialise
 
+#: Links that one task holds in memory.
+TASK_LINKS = 2_000_000
+
+
+def forest(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest node that the links lead to."""
+    root = np.arange(count)
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        while (new[new] != new).any():
+            new = new[new]
+        new = new[root]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = [(x.column("a").to_numpy(), x.column("b").to_numpy()) for x in batches]
+    if links:
+        a, b = (np.concatenate(side) for side in zip(*links))
+        nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        root = forest(place[: len(a)], place[len(a) :], len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], ["node", "root"])
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of the links ``a``, ``b``; nodes are long integers.
 
-    In each pass every node joins the neighbour, itself included, that comes first
-    in that pass's own random order, and links between joined nodes vanish. A fixed
-    share of the nodes goes each time, so passes grow with the logarithm of the
-    input. A node with very many links costs one row per task in the aggregate and
-    is split by adaptive execution in the joins.
+    Each task turns its share of the links into stars. With one share that is the
+    answer. With more, every node joins the neighbour that comes first in that
+    pass's own random order, links between joined nodes vanish, and the rest goes
+    on; a fixed share of the nodes goes each time. Links are dealt by both ends, so
+    a node with very many of them is spread over all tasks.
     """
-    both = links.where("a != b").select("a", "b").union(links.where("a != b").select("b", "a"))
-    edges, steps = materialise(both.distinct()), []
-    while not edges.isEmpty():
-        rank = lambda name: F.struct(F.xxhash64(F.lit(len(steps)), name).alias("rank"), F.col(name).alias("node"))
-        nearest = edges.groupBy("a").agg(F.min(rank("b")).alias("near"))
+    edges, steps = materialise(links.select("a", "b").where("a != b").distinct()), []
+    while True:
+        shares = -(-edges.count() // TASK_LINKS) or 1
+        stars = materialise(edges.repartition(shares, "a", "b").mapInArrow(_stars, "node long, root long"))
+        if shares == 1:
+            steps.append(stars)
+            break
+        stars = stars.where("node != root").toDF("a", "b")
+        both = stars.union(stars.select("b", "a"))
+        rank = lambda name, turn=len(steps): F.struct(F.xxhash64(F.lit(turn), name).alias("rank"), F.col(name).alias("node"))
+        nearest = both.groupBy("a").agg(F.min(rank("b")).alias("near"))
         step = materialise(nearest.select(F.col("a").alias("node"), F.least("near", rank("a"))["node"].alias("root")))
         steps.append(step)
         for side in ("a", "b"):
-            edges = edges.join(step.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", f"new_{side}")
-        edges = materialise(edges.toDF("a", "b").where("a != b").distinct())
-    if not steps:
-        return edges.toDF("node", "root")
+            stars = stars.join(step.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("root", f"new_{side}")
+        edges = materialise(stars.toDF("a", "b").where("a != b").distinct())
     found = steps[0]
     for step in steps[1:]:
-        later = step.toDF("root", "next")
-        found = found.join(later, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-    return materialise(found)
+        found = found.join(step.toDF("root", "next"), "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return found if len(steps) == 1 else materialise(found)

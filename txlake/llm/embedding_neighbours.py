@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlake.llm import textbytes as tb
-from txlake.llm.components import components
+from txlake.llm.components import components, forest
 from txlake.llm.tables import materialise, read_table
 
 COSINE = 0.98
@@ -74,22 +74,6 @@ def _by_dimension(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def _forest(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest node that the links lead to."""
-    root = np.arange(count)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        while (new[new] != new).any():
-            new = new[new]
-        new = new[root]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _linked(group: np.ndarray, side: np.ndarray, band: np.ndarray, names: np.ndarray, vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that link; rows are sorted by group, and ``names`` holds their buckets in all bands."""
     dimension = vectors.shape[1]
@@ -161,7 +145,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             a, b = _linked(get("group")[at], get("side")[at], get("band")[at], names[at], units, cosine)
             np.add.at(links, at[a], weight[at[b]])
             np.add.at(links, at[b], weight[at[a]])
-            root[at] = at[_forest(a, b, len(at))]
+            root[at] = at[forest(a, b, len(at))]
         some = np.flatnonzero(links)
         return pa.table({"a": ids[some], "b": ids[root[some]], "links": links[some]})
 

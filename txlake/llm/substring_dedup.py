@@ -10,7 +10,8 @@ known from a window's own words which symbols those are. A window's anchor is th
 stretch of its certain symbols at the highest level that has enough of them.
 
 Spark counts anchors over the whole corpus, and windows whose anchor occurs once are
-done with. The others are compared by 128-bit hashes of all their words.
+done with. So are those whose anchor always stands in the same words. The others, at
+the ends of passages, are compared by 95-bit hashes of all their words.
 
 Defined cases: words are cut at ASCII white space and compared unchanged; null and
 empty texts have no words; texts shorter than a window keep all. Both places of a
@@ -77,27 +78,26 @@ def anchors(words: np.ndarray, bounds: np.ndarray, width: int = WINDOW, rounds:
         names, at = names[new], np.append(at[:-1][new], total)
 
 
-def _announce(keys: np.ndarray, refs: np.ndarray, at: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
-    """Rows ``key``, ``ref``, ``place`` for counting keys over the corpus.
+#: What a row of a repeat count says of its windows: all repeat, or each must be compared.
+SURE, COMPARE = 1, 2
 
-    A key found twice in the batch is known to repeat. One row tells the other
-    batches so; its further rows need no counting and get keys of their own, which
-    spreads a passage that a third of all documents share.
-    """
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    later = np.zeros(len(keys), bool)
-    later[order[1:]] = ordered[1:] == ordered[:-1]
-    known = tb.repeated(keys)
-    spread = tb.mix(refs.view(np.uint64) + at.astype(np.uint64) * _THREE, 9)
-    return [np.where(later, spread, keys).view(np.int64), refs, at * 128 + size * 2 + known]
+
+def _packed(at: np.ndarray, size: np.ndarray, say: np.ndarray) -> np.ndarray:
+    return at * 256 + size * 4 + say
+
+
+_UNPACKED = {"at": "cast(place div 256 as int)", "size": "cast((place % 256) div 4 as int)", "say": "cast(place % 4 as int)"}
+
+
+def _spread(refs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Keys of their own for rows that need no counting, which spreads a passage that very many documents share."""
+    return tb.mix(refs.view(np.uint64) + at.astype(np.uint64) * _THREE, 9)
 
 
-def _found_again(rows: DataFrame, *key: str) -> DataFrame:
-    """The ``ref`` and ``at``, ``size`` of rows whose key occurs more than once."""
-    group = Window.partitionBy(*key)
-    times = F.sum((F.col("place") % 2) + 1).over(group)
-    return rows.withColumn("times", times).where("times > 1").select("ref", F.expr("place div 128").alias("at"), F.expr("(place % 128) div 2").alias("size"))
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(keys), bool)
+    out[np.unique(keys, return_index=True)[1]] = True
+    return out
 
 
 def _word_hashes(column: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarray, tb.Texts, np.ndarray, np.ndarray]:
@@ -107,6 +107,11 @@ def _word_hashes(column: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarra
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each anchor and the span of words that its windows cover.
+
+    At most two rows of an anchor, with different spans, go under its key from one
+    batch; they tell the other batches all there is to know.
+    """
     for batch in tb.in_pieces(batches):
         words, bounds, *_ = _word_hashes(batch.column("text"))
         window, start, end = anchors(words, bounds)
@@ -114,33 +119,78 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (start[1:] != start[:-1]) | (end[1:] != end[:-1])
         heads = np.flatnonzero(new)
         size = np.diff(np.append(heads, len(window)))
-        owner = np.searchsorted(bounds, window[heads], "right") - 1
-        refs = batch.column("ref").to_numpy()[owner]
+        first = window[heads]
+        owner = np.searchsorted(bounds, first, "right") - 1
+        refs, at = batch.column("ref").to_numpy()[owner], first - bounds[owner]
         keys = tb.range_hashes(words, start[heads], end[heads])
-        rows = _announce(keys, refs, window[heads] - bounds[owner], size)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["key", "ref", "place"])
+        spans = tb.range_hashes(words, first, first + size + WINDOW - 1)
+        _, place = np.unique(keys, return_inverse=True)
+        opening = np.flatnonzero(_firsts(keys))
+        leading = np.zeros(len(opening), np.uint64)
+        leading[place[opening]] = spans[opening]
+        differs = spans != leading[place]
+        mixed = np.bincount(place[differs], minlength=len(opening))[place] > 0
+        speaks = _firsts(keys)
+        speaks[np.flatnonzero(differs)[_firsts(keys[differs])]] = True
+        say = tb.repeated(spans) * SURE + mixed * COMPARE
+        rows = [np.where(speaks, keys, _spread(refs, at)).view(np.int64), refs, _packed(at, size, say), spans.view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["key", "ref", "place", "span"])
+
+
+def _judged_anchors(rows: DataFrame) -> DataFrame:
+    """Ranges of windows that repeat, or may, with what is known of them.
+
+    If all spans around an anchor are equal, all their windows repeat. If they
+    differ, as at the ends of a passage, the windows must be compared.
+    """
+    group = Window.partitionBy("key")
+    known = rows.select("*", F.count("*").over(group).alias("times"), F.min("span").over(group).alias("low"), F.max("span").over(group).alias("high"))
+    columns = {n: F.expr(e) for n, e in _UNPACKED.items()}
+    say = F.when(F.col("low") != F.col("high"), columns["say"].bitwiseOR(COMPARE)).when(F.col("times") > 1, columns["say"].bitwiseOR(SURE)).otherwise(columns["say"])
+    return known.select("ref", columns["at"].alias("at"), columns["size"].alias("size"), say.alias("say")).where("say > 0")
 
 
 def _marked(starts: pa.Array, sizes: pa.Array, bounds: np.ndarray, total: int) -> np.ndarray:
-    """Which of all words in a batch start a range that the lists name, one list for each document."""
+    """Which of all words in a batch lie in the windows that the lists name, one list for each document."""
     steps = np.zeros(total + 1, np.int64)
     lengths = starts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     begin = np.repeat(bounds[:-1], lengths) + starts.flatten().to_numpy(zero_copy_only=False)
     np.add.at(steps, begin, 1)
-    np.add.at(steps, begin + sizes.flatten().to_numpy(zero_copy_only=False), -1)
+    np.add.at(steps, begin + sizes.flatten().to_numpy(zero_copy_only=False) + WINDOW - 1, -1)
     return np.cumsum(steps)[:total] > 0
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each range that is known to repeat and one for each window to compare."""
     for batch in tb.in_pieces(batches):
         words, bounds, texts, starts, ends = _word_hashes(batch.column("text"))
-        window = np.flatnonzero(_marked(batch.column("at"), batch.column("size"), bounds, len(words)))
+        all_refs = batch.column("ref").to_numpy()
+        at, size, say = (batch.column(n).flatten().to_numpy().astype(np.int64) for n in ("at", "size", "say"))
+        owner = np.repeat(np.arange(batch.num_rows), batch.column("at").value_lengths().to_numpy())
+        sure = say & SURE > 0
+        refs = all_refs[owner[sure]]
+        keys = _spread(refs, at[sure])
+        ranges = [keys.view(np.int64), refs, _packed(at[sure], size[sure], np.full(len(refs), SURE)), np.zeros(len(refs), np.int32)]
+
+        steps = np.zeros(len(words) + 1, np.int64)
+        compare = say & COMPARE > 0
+        np.add.at(steps, (bounds[owner] + at)[compare], 1)
+        np.add.at(steps, (bounds[owner] + at + size)[compare], -1)
+        window = np.flatnonzero(np.cumsum(steps)[: len(words)])
         owner = np.searchsorted(bounds, window, "right") - 1
-        one = tb.window_hashes(words, WINDOW)[window]
-        two = tb.window_hashes(texts.hashes(starts, ends, 1), WINDOW)[window]
-        refs = batch.column("ref").to_numpy()[owner]
-        rows = _announce(one, refs, window - bounds[owner], np.ones(len(window), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows, two.view(np.int64))], ["key", "ref", "place", "key2"])
+        refs, at = all_refs[owner], window - bounds[owner]
+        keys = tb.window_hashes(words, WINDOW)[window]
+        more = (tb.window_hashes(texts.hashes(starts, ends, 1), WINDOW)[window] >> np.uint64(33)).astype(np.int32)
+        keys, again = np.where(_firsts(keys), keys, _spread(refs, at)), tb.repeated(keys)
+        windows = [keys.view(np.int64), refs, _packed(at, np.ones(len(at), np.int64), again * SURE), more]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(ranges, windows)], ["key", "ref", "place", "more"])
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
+    """Ranges of windows that repeat: those known to, and windows found more than once."""
+    times = F.count("*").over(Window.partitionBy("key", "more"))
+    found = rows.select("ref", "place", times.alias("times")).where("times > 1 or place % 4 > 0")
+    return found.select("ref", *(F.expr(_UNPACKED[n]).alias(n) for n in ("at", "size")))
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +217,13 @@ def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The named columns in ``row``, with ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by spaces."""
     rows = docs.select(F.struct(*keep).alias("row"), row_ref().alias("ref"), "text")
-    ranges = lambda found: found.groupBy("ref").agg(F.collect_list("at").alias("at"), F.collect_list("size").alias("size"))
-    with_ranges = lambda found, how: rows.join(ranges(found), "ref", how)
+    lists = lambda found: found.groupBy("ref").agg(*(F.collect_list(c).alias(c) for c in found.columns[1:]))
 
-    candidates = _found_again(rows.select("ref", "text").mapInArrow(_anchor_rows, "key long, ref long, place long"), "key")
-    windows = with_ranges(candidates, "inner").mapInArrow(_window_rows, "key long, ref long, place long, key2 long")
-    repeats = _found_again(windows, "key", "key2").withColumn("size", F.lit(WINDOW).cast("long"))
+    candidates = _judged_anchors(rows.select("ref", "text").mapInArrow(_anchor_rows, "key long, ref long, place long, span long"))
+    windows = rows.join(lists(candidates), "ref").mapInArrow(_window_rows, "key long, ref long, place long, more int")
+    cleaned = rows.join(lists(_repeats(windows)), "ref", "left")
     kind = rows.schema["row"].dataType.simpleString()
-    return with_ranges(repeats, "left").mapInArrow(_kept_rows, f"row {kind}, n_words long, n_removed long, kept_text string")
+    return cleaned.mapInArrow(_kept_rows, f"row {kind}, n_words long, n_removed long, kept_text string")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
