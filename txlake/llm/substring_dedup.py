@@ -31,9 +31,9 @@ from txlake.llm import textbytes as tb
 from txlake.llm.tables import read_table, row_ref
 
 WINDOW = 35
-ROUNDS = 8
+ROUNDS = 9
 #: Words that an anchor has at least, unless only the whole window is certain.
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 3
 
 _THREE = np.uint64(3)
 
@@ -107,7 +107,7 @@ def _word_hashes(column: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarra
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each anchor and the span of words that its windows cover.
+    """A row for each anchor with 32 hash bits of the span of words that its windows cover.
 
     At most two rows of an anchor, with different spans, go under its key from one
     batch; they tell the other batches all there is to know.
@@ -133,7 +133,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speaks = _firsts(keys)
         speaks[np.flatnonzero(differs)[_firsts(keys[differs])]] = True
         say = tb.repeated(spans) * SURE + mixed * COMPARE
-        rows = [np.where(speaks, keys, _spread(refs, at)).view(np.int64), refs, _packed(at, size, say), spans.view(np.int64)]
+        rows = [np.where(speaks, keys, _spread(refs, at)).view(np.int64), refs, _packed(at, size, say), (spans >> np.uint64(32)).astype(np.uint32).view(np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], ["key", "ref", "place", "span"])
 
 
@@ -219,7 +219,7 @@ def drop_repeated_passages(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",))
     rows = docs.select(F.struct(*keep).alias("row"), row_ref().alias("ref"), "text")
     lists = lambda found: found.groupBy("ref").agg(*(F.collect_list(c).alias(c) for c in found.columns[1:]))
 
-    candidates = _judged_anchors(rows.select("ref", "text").mapInArrow(_anchor_rows, "key long, ref long, place long, span long"))
+    candidates = _judged_anchors(rows.select("ref", "text").mapInArrow(_anchor_rows, "key long, ref long, place long, span int"))
     windows = rows.join(lists(candidates), "ref").mapInArrow(_window_rows, "key long, ref long, place long, more int")
     cleaned = rows.join(lists(_repeats(windows)), "ref", "left")
     kind = rows.schema["row"].dataType.simpleString()
