@@ -188,3 +188,21 @@ def test_reports_cover_only_written_layers(spark, plan):
     rows = table.collect()
     assert {r.report for r in rows} == set(found)
     assert all(json.loads(r.row) for r in rows)
+
+
+def test_backfill_and_streams_share_a_lake(spark, small_dir):
+    """A backfill, a stream and a stream with a new checkpoint each keep their rows, also over a retry."""
+    records = read_records(spark, table_path(small_dir, "tx_records"))
+    lake = new_run_dir(spark, "test-shared")
+    build_lake(MedallionPlan(records), lake)
+    stored = lambda: lake_scan(spark, lake, "bronze").count()
+    count = stored()
+    few = spark.createDataFrame(records.limit(2).collect(), records.schema)
+    for writer in ("first", "second"):
+        job = MedallionStream(lake, batch_key="trigger", writer=writer)
+        job.process(few, 0)
+        job.process(few, 0)
+        count += 2
+        assert stored() == count
+    times = lake_scan(spark, lake, "bronze").agg(F.min("bronze_ingest_ts"), F.min("event_date")).first()
+    assert times[0].year > 2000 and times[1].year > 2000

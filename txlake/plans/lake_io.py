@@ -17,13 +17,13 @@ from txlake.plans.medallion import MedallionPlan
 from txlake.operators.silver import silver_project
 from txlake.schemas import RECORD_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS
 from txlake.session import new_run_dir
-from txlake.sinks.lake import lake_scan, read_snapshot, write_layer, write_snapshot
+from txlake.sinks.lake import lake_scan, read_snapshot, read_stored, write_layer, write_name, write_snapshot
 from txlake.sinks.topics import read_topic_folder, topic_folder_sink
 from txlake.sources.records import read_records, read_table, record_file_stream, table_path
 from txlake.sources.replay import write_topic_segments
 from txlake.streaming.medallion import InjectedFailure, MedallionStream
 from txlake.streaming.validator import DLQ_TOPIC, DeadLetterStream
-from txlake.streaming.watermarked import dedup_within_watermark, watermarked_window_totals
+from txlake.streaming.watermarked import WatermarkedTotals, dedup_within_watermark
 
 
 def _plan(spark: SparkSession, folder: str) -> MedallionPlan:
@@ -31,7 +31,11 @@ def _plan(spark: SparkSession, folder: str) -> MedallionPlan:
 
 
 def build_lake(plan: MedallionPlan, lake_root: str, write_id: int = 0) -> None:
-    """Write every layer of ``plan`` into ``lake_root`` as one write: Bronze first, then the layers derived from it."""
+    """Write every layer of ``plan`` into ``lake_root`` as one write: Bronze first, then the layers derived from it.
+
+    ``write_id`` numbers the backfills of a lake; running one again replaces its own rows only.
+    """
+    write_id = write_name("backfill", write_id)
     write_layer(plan.bronze, lake_root, "bronze", write_id)
     write_layer(plan.quarantine, lake_root, "quarantine", write_id)
     write_layer(plan.silver, lake_root, "silver", write_id)
@@ -117,13 +121,13 @@ def lake_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     lake = new_run_dir(spark, "lake")
     build_lake(_plan(spark, folder), lake)
     history = read_table(spark, folder, "silver_history")
-    write_layer(history, lake, "silver", write_id=1)
+    write_layer(history, lake, "silver", write_name("history", 0))
     return reports_table(lake_reports(spark, lake))
 
 
-# Trigger intervals per replayed micro-batch: thirty minutes for the medallion
-# jobs (batch-scoped results do not depend on it), one minute for the
-# watermarked views, whose watermark advances once per micro-batch.
+# Trigger intervals per replayed micro-batch: thirty minutes for jobs whose
+# results follow from the batches in the records, not from how many come at once,
+# and one minute for the view whose watermark advances once per micro-batch.
 SEGMENT_INTERVALS = 180
 WATERMARK_SEGMENT_INTERVALS = 6
 
@@ -200,8 +204,9 @@ def dlq_validator_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     job = DeadLetterStream(f"{run}/out", publish=publish)
     job.start(record_file_stream(spark, staged), f"{run}/checkpoint", available_now=True).awaitTermination()
-    letters = spark.read.parquet(f"{run}/out/dead_letters")
-    return letters.select("key", "value", "error", "source_partition", "source_offset")
+    return read_stored(
+        spark, f"{run}/out/dead_letters", "key binary, value binary, error string, source_partition int, source_offset long"
+    )
 
 
 def _append_stream(df: DataFrame, run: str) -> DataFrame:
@@ -220,9 +225,10 @@ def _append_stream(df: DataFrame, run: str) -> DataFrame:
 def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer one-minute totals with a ten-minute watermark; each window appended once when final."""
     run = new_run_dir(spark, "watermark")
-    staged = _stage_segments(spark, folder, WATERMARK_SEGMENT_INTERVALS)
-    totals = watermarked_window_totals(record_file_stream(spark, staged))
-    return _append_stream(totals, run)
+    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
+    job = WatermarkedTotals(f"{run}/state")
+    job.start(record_file_stream(spark, staged), f"{run}/checkpoint", available_now=True).awaitTermination()
+    return job.totals(spark)
 
 
 def dedup_within_watermark_stream(spark: SparkSession, folder: str) -> DataFrame:

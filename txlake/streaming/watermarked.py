@@ -9,10 +9,23 @@ appended once, when the watermark passes its end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from txlake.operators.dedup import dedup_event_id
 from txlake.plans.medallion import MedallionPlan
+from txlake.sinks.lake import read_stored
+
+_MINUTE = 60_000_000
+_STATE = {
+    "seen": "event_id string",
+    "kept": "at long, customer_id long, amount double",
+    "newest": "at long",
+    "totals": "window_start timestamp, window_end timestamp, customer_id long, transaction_count long, total_revenue double",
+}
 
 
 def valid_events(records: DataFrame) -> DataFrame:
@@ -26,18 +39,71 @@ def dedup_within_watermark(records: DataFrame, delay: str = "10 minutes") -> Dat
     return events.dropDuplicatesWithinWatermark(["event_id"])
 
 
-def watermarked_window_totals(records: DataFrame, delay: str = "10 minutes", window: str = "1 minute") -> DataFrame:
-    """Per customer and tumbling window: count and revenue, emitted once when the window is final."""
-    deduped = dedup_within_watermark(records, delay)
-    return (
-        deduped.groupBy(F.window("event_ts", window).alias("w"), "customer_id")
-        .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_revenue"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "customer_id",
-            "transaction_count",
-            "total_revenue",
+@dataclass
+class WatermarkedTotals:
+    """Per customer and minute: count and revenue, each window appended once when it is final.
+
+    The watermark moves with each batch of the records, not with each micro-batch: it
+    is the newest valid event time of all earlier batches minus the delay. So the
+    result does not depend on how many batches Spark reads at once. Event ids are
+    remembered for the whole stream, and the first arrival counts even if it is late.
+
+    State lies under ``root``, in one folder for each micro-batch. A repeated
+    micro-batch reads only the state before it and replaces its own.
+    """
+
+    root: str
+    delay_seconds: int = 600
+
+    def _stored(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame:
+        rows = read_stored(spark, f"{self.root}/{name}", f"{_STATE[name]}, micro_batch long")
+        return rows if before is None else rows.where(F.col("micro_batch") < before)
+
+    def _write(self, rows: DataFrame, name: str, micro_batch: int) -> None:
+        rows = rows.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("micro_batch").parquet(f"{self.root}/{name}")
+
+    def process(self, records: DataFrame, micro_batch: int) -> None:
+        spark, delay = records.sparkSession, self.delay_seconds * 1_000_000
+        events = valid_events(records).withColumn("at", F.unix_micros("event_ts")).persist()
+        try:
+            earlier = self._stored(spark, "newest", micro_batch).agg(F.max("at")).first()[0]
+            # A row for each batch of this micro-batch.
+            newest = events.groupBy("batch_id").agg(F.max("at").alias("newest"))
+            before = F.max("newest").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
+            marks = newest.select("batch_id", (F.greatest(before, F.lit(earlier).cast("long")) - delay).alias("watermark"))
+
+            first = dedup_event_id(events, batch_col=None).join(self._stored(spark, "seen", micro_batch), "event_id", "left_anti")
+            first = first.join(marks, "batch_id").withColumn("kept", F.coalesce(F.col("at") >= F.col("watermark"), F.lit(True)))
+            first = first.select("event_id", "kept", "at", "customer_id", "amount").persist()
+            self._write(first.where("kept").select("at", "customer_id", "amount"), "kept", micro_batch)
+            self._write(first.select("event_id"), "seen", micro_batch)
+            first.unpersist()
+            self._write(events.agg(F.max("at").alias("at")), "newest", micro_batch)
+        finally:
+            events.unpersist()
+
+        now = self._stored(spark, "newest", micro_batch + 1).agg(F.max("at")).first()[0]
+        if now is None:
+            return
+        # Windows that ended between the watermark before this micro-batch and the one after it.
+        closed = lambda newest: (newest - delay) // _MINUTE * _MINUTE
+        rows = self._stored(spark, "kept", micro_batch + 1).where(F.col("at") < closed(now))
+        if earlier is not None:
+            rows = rows.where(F.col("at") >= closed(earlier))
+        start = F.col("at") - F.pmod("at", F.lit(_MINUTE))
+        totals = rows.groupBy(start.alias("start"), "customer_id").agg(
+            F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_revenue")
         )
-    )
+        window = [F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + _MINUTE).alias("window_end")]
+        self._write(totals.select(*window, "customer_id", "transaction_count", "total_revenue"), "totals", micro_batch)
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """All windows appended so far."""
+        return self._stored(spark, "totals").drop("micro_batch")
 
+    def start(self, source: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
