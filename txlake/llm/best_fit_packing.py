@@ -54,7 +54,9 @@ class WordEncoder:
         if len(self.words) + len(hashes) > REMEMBERED:
             self.forget()
         words = [texts.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The tokenizer's own results are large, so few are held at a time.
+        parts = (words[k : k + 5000] for k in range(0, len(words), 5000))
+        found = [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())])
