@@ -32,6 +32,8 @@ WORDS = 5
 PERCENT = 80
 #: At most so many shingles are moved to the end of the order.
 MAX_COMMON = 200_000
+#: Up to so many documents to verify, their 8-byte names are broadcast; beyond, texts are shuffled to them.
+BROADCAST_NAMES = 2_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -129,8 +131,8 @@ def shingle_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 def _postings(groups: DataFrame) -> DataFrame:
     """Prefix shingles that two groups or more share, with each group's size, its position and the shingle's leader."""
     rows = groups.select("name", "size", F.size("prefix").alias("prefix_size"), F.posexplode("prefix").alias("at", "shingle"))
-    shared = rows.groupBy("shingle").agg(F.min("name").alias("leader"), F.max("name").alias("last")).where("leader != last")
-    return materialise(rows.join(shared.drop("last"), "shingle"))
+    shared = rows.groupBy("shingle").agg(F.min("name").alias("leader"), F.count("*").alias("groups")).where("groups > 1")
+    return materialise(rows.join(shared.drop("groups"), "shingle"))
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -159,8 +161,11 @@ _SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, siz
 def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = materialise(pairs)
-    named = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(groups.select("name", "ref"), "name")
-    texts = docs.select(row_ref().alias("ref"), "text").join(named.select("ref").distinct(), "ref", "left_semi").dropDuplicates(["ref"])
+    named = materialise(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(groups.select("name", "ref"), "name"))
+    wanted = named.select("ref")
+    if named.count() <= BROADCAST_NAMES:
+        wanted = F.broadcast(wanted)
+    texts = docs.select(row_ref().alias("ref"), "text").join(wanted, "ref", "left_semi").dropDuplicates(["ref"])
     sets = materialise(_shingle_sets(texts).join(named, "ref").select("name", "shingles"))
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
