@@ -58,22 +58,22 @@ def _plain(v):
 
 
 def _convert(name, v):
-    """(ok, value) for one field occurrence."""
+    """The value of a field, or None if it has the wrong JSON type."""
     if v is None:
-        return True, None
+        return None
     if name in ("transaction_id", "customer_id"):
         if isinstance(v, int) and not isinstance(v, bool) and I64[0] <= v <= I64[1]:
-            return True, v
-        return False, None
+            return v
+        return None
     if name == "amount":
         if isinstance(v, (int, float)) and not isinstance(v, bool):
-            return True, float(v)
+            return float(v)
         if isinstance(v, str) and v in SPECIAL_AMOUNTS:
-            return True, SPECIAL_AMOUNTS[v]
-        return False, None
+            return SPECIAL_AMOUNTS[v]
+        return None
     if isinstance(v, str):
-        return True, v
-    return True, json.dumps(_plain(v), separators=(",", ":"))
+        return v
+    return json.dumps(_plain(v), separators=(",", ":"))
 
 
 def decode(text):
@@ -83,9 +83,7 @@ def decode(text):
         return out
     for name, v in pairs:
         if name in out:
-            ok, value = _convert(name, v)
-            if ok:
-                out[name] = value
+            out[name] = _convert(name, v)
     return out
 
 

@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txlake.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from txlake.schemas import EVENT_SCHEMA
 
-# Spark's permissive JSON reader: a field of the wrong JSON type becomes null
-# while the other fields survive; single quotes, NaN/Infinity literals and text
+# Spark's permissive JSON reader: single quotes, NaN/Infinity literals and text
 # after the object are accepted; a non-object payload gives seven nulls.
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "true"}
 
+# Numbers are read as variants first. A typed field would skip a value of the wrong
+# JSON type and keep an earlier one of the same name; a variant takes the last.
+_READ_AS = T.StructType([T.StructField(f.name, f.dataType if f.dataType == T.StringType() else T.VariantType()) for f in EVENT_SCHEMA])
+
+# Texts that count as an amount.
+_AMOUNT_TEXTS = ["NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF"]
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A payload value as ``kind``; null if it has another JSON type."""
+    if kind == T.StringType():
+        return value
+    found = F.schema_of_variant(value)
+    if kind == T.LongType():
+        return F.when(found == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    special = (found == "STRING") & F.try_variant_get(value, "$", "string").isin(_AMOUNT_TEXTS)
+    number = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
+    return F.when(number | special, F.try_variant_get(value, "$", "double"))
+
 
 def json_decode(df: DataFrame, text_col: str = "raw_value") -> DataFrame:
     """Add the seven payload fields read from ``text_col``; never drops a row.
 
-    The payload is parsed once into a struct, then flattened.
+    The payload is parsed once into a struct, then flattened. When a name repeats,
+    its last value counts, even if that has the wrong JSON type and so gives null.
     """
-    parsed = df.withColumn("_payload", F.from_json(F.col(text_col), EVENT_SCHEMA, _JSON_OPTIONS))
-    return parsed.withColumns({name: F.col("_payload").getField(name) for name in EVENT_FIELDS}).drop("_payload")
+    parsed = df.withColumn("_payload", F.from_json(F.col(text_col), _READ_AS, _JSON_OPTIONS))
+    return parsed.withColumns({f.name: _typed(F.col("_payload").getField(f.name), f.dataType) for f in EVENT_SCHEMA}).drop("_payload")
