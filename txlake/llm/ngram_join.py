@@ -104,7 +104,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def shingle_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``ref``, ``doc_id``, ``n_shingles``, the name of the whole set and its prefix in the common order."""
+    """``ref``, ``doc_id``, ``n_shingles``, the name of the whole set, how many shingles are ``rare``, and its prefix in the common order."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,25 +114,31 @@ def shingle_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             sizes = np.diff(bounds)
             owners = np.repeat(np.arange(len(sizes)), sizes)
             names = tb.range_hashes(tb.mix(shingles), bounds[:-1], bounds[1:])
-            if len(late) and len(shingles):
-                at = np.minimum(np.searchsorted(late, shingles), len(late) - 1)
-                shingles = shingles[np.lexsort((late[at] == shingles, owners))]
+            often = np.zeros(len(shingles), bool)
+            if len(late):
+                often = late[np.minimum(np.searchsorted(late, shingles), len(late) - 1)] == shingles
+                shingles = shingles[np.lexsort((often, owners))]
+            rare = tb.count_in(~often, bounds)
             kept = sizes - -(-PERCENT * sizes // 100) + (sizes > 0)
             inside = np.arange(len(shingles)) - bounds[owners] < kept[owners]
             prefix = _lists(shingles[inside], np.concatenate([[0], np.cumsum(kept)]))
-            found = [batch.column("ref"), batch.column("doc_id"), pa.array(sizes), pa.array(names.view(np.int64)), prefix]
-            yield pa.RecordBatch.from_arrays(found, ["ref", "doc_id", "n_shingles", "name", "prefix"])
+            found = [batch.column("ref"), batch.column("doc_id"), pa.array(sizes), pa.array(names.view(np.int64)), pa.array(rare), prefix]
+            yield pa.RecordBatch.from_arrays(found, ["ref", "doc_id", "n_shingles", "name", "rare", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(row_ref().alias("ref"), "doc_id", "text")
-    return rows.mapInArrow(sketch, f"ref long, doc_id {kind}, n_shingles long, name long, prefix array<long>")
+    return rows.mapInArrow(sketch, f"ref long, doc_id {kind}, n_shingles long, name long, rare long, prefix array<long>")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    """Prefix shingles that two groups or more share, with each group's size, its position and the shingle's leader."""
-    rows = groups.select("name", "size", F.size("prefix").alias("prefix_size"), F.posexplode("prefix").alias("at", "shingle"))
-    shared = rows.groupBy("shingle").agg(F.min("name").alias("leader"), F.count("*").alias("groups")).where("groups > 1")
-    return materialise(rows.join(shared.drop("groups"), "shingle"))
+    """Prefix shingles that two groups or more share, with each group's size, its position and the shingle's leader.
+
+    The leader has the fewest rare shingles. Among near copies that is a text close
+    to the original, which is more similar to all the others than they are to each other.
+    """
+    rows = groups.select("name", "rare", "size", F.size("prefix").alias("prefix_size"), F.posexplode("prefix").alias("at", "shingle"))
+    shared = rows.groupBy("shingle").agg(F.min(F.struct("rare", "name"))["name"].alias("leader"), F.count("*").alias("groups")).where("groups > 1")
+    return materialise(rows.drop("rare").join(shared.drop("groups"), "shingle"))
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -148,7 +154,7 @@ def _possible(pairs: DataFrame) -> DataFrame:
     most = F.col("common") + F.greatest(
         F.least(F.expr("size_a - prefix_a"), F.expr("size_b - at_b - 1")), F.least(F.expr("size_a - at_a - 1"), F.expr("size_b - prefix_b"))
     )
-    return counted.where((100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    return counted.where((100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))).select("a", "b", "common")
 
 
 def _side(side: str) -> list[Column]:
@@ -160,7 +166,7 @@ _SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, siz
 
 def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    pairs = materialise(pairs)
+    pairs = materialise(pairs.select("a", "b"))
     named = materialise(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(groups.select("name", "ref"), "name"))
     wanted = named.select("ref")
     if named.count() <= BROADCAST_NAMES:
@@ -176,14 +182,14 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``name`` and ``root`` for every group that links with another; one root for each component."""
     groups = materialise(
         sketches.where("n_shingles > 0").groupBy("name")
-        .agg(F.min("ref").alias("ref"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
+        .agg(F.min("ref").alias("ref"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"), F.first("prefix").alias("prefix"))
     )
     rows = _postings(groups)
 
-    # First each group with one leader: that settles most of a large set of near copies.
+    # First each group with the leader it shares most with: that settles most of a large set of near copies.
     leaders = rows.where("name = leader").select("shingle", F.col("name").alias("a"), *_side("a"))
     led = rows.where("name != leader").select("shingle", F.col("name").alias("b"), *_side("b"))
-    first = _possible(led.join(leaders, "shingle").where(_SIZES_ALLOW)).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    first = _possible(led.join(leaders, "shingle").where(_SIZES_ALLOW)).groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
     links = _similar(docs, groups, first)
 
     # Then all pairs that are still in different components. The leader's component
@@ -210,7 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest = materialise(smallest.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name")))
     whole = smallest.groupBy("root").agg(F.min("least").alias("component_id"))
     ids = smallest.join(whole, "root").select("name", "component_id")
-    linked = sketches.drop("prefix").join(ids, "name", "left")
+    linked = sketches.drop("rare", "prefix").join(ids, "name", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return linked.select("ref", "doc_id", "n_shingles", own.alias("component_id"))
 

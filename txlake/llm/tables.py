@@ -19,6 +19,12 @@ def row_ref(id_column: str = "doc_id", text_column: str = "text") -> Column:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write a frame to the cluster's shared checkpoint folder and cut its lineage."""
+    """Write a frame to the cluster's shared checkpoint folder and cut its lineage.
+
+    Spark deletes the shuffle files behind it once its driver collects garbage. A large
+    heap may put that off until the disks are full, so it is asked for here.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    written = df.checkpoint(eager=True)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return written
