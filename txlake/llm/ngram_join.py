@@ -136,9 +136,11 @@ def _postings(groups: DataFrame) -> DataFrame:
     The leader has the fewest rare shingles. Among near copies that is a text close
     to the original, which is more similar to all the others than they are to each other.
     """
-    rows = groups.select("name", "rare", "size", F.size("prefix").alias("prefix_size"), F.posexplode("prefix").alias("at", "shingle"))
-    shared = rows.groupBy("shingle").agg(F.min(F.struct("rare", "name"))["name"].alias("leader"), F.count("*").alias("groups")).where("groups > 1")
-    return materialise(rows.drop("rare").join(shared.drop("groups"), "shingle"))
+    rows = groups.select("name", "rare", "size", F.posexplode("prefix").alias("at", "shingle"))
+    shared = rows.groupBy("shingle").count().where("count > 1").select("shingle")
+    rows = materialise(rows.join(shared, "shingle"))
+    leaders = rows.groupBy("shingle").agg(F.min(F.struct("rare", "name"))["name"].alias("leader"))
+    return rows.drop("rare").join(leaders, "shingle")
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -149,16 +151,17 @@ def _possible(pairs: DataFrame) -> DataFrame:
     """
     counted = pairs.groupBy("a", "b").agg(
         F.count("*").alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"),
-        *(F.first(c).alias(c) for c in ("size_a", "size_b", "prefix_a", "prefix_b")),
+        *(F.first(c).alias(c) for c in ("size_a", "size_b")),
     )
+    prefix = {side: f"({100 - PERCENT} * size_{side} div 100 + 1)" for side in "ab"}
     most = F.col("common") + F.greatest(
-        F.least(F.expr("size_a - prefix_a"), F.expr("size_b - at_b - 1")), F.least(F.expr("size_a - at_a - 1"), F.expr("size_b - prefix_b"))
+        F.least(F.expr(f"size_a - {prefix['a']}"), F.expr("size_b - at_b - 1")), F.least(F.expr("size_a - at_a - 1"), F.expr(f"size_b - {prefix['b']}"))
     )
     return counted.where((100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))).select("a", "b", "common")
 
 
 def _side(side: str) -> list[Column]:
-    return [F.col(old).alias(f"{new}_{side}") for old, new in (("size", "size"), ("prefix_size", "prefix"), ("at", "at"))]
+    return [F.col(name).alias(f"{name}_{side}") for name in ("size", "at")]
 
 
 _SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)"
@@ -203,7 +206,7 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_SIZES_ALLOW}")
     swap = F.col("a") > F.col("b")
     order = lambda one, two: F.when(swap, F.col(two)).otherwise(F.col(one))
-    named = [(x, y) for n in ("{}", "at_{}", "size_{}", "prefix_{}") for x, y in ((n.format("a"), n.format("b")), (n.format("b"), n.format("a")))]
+    named = [(x, y) for n in ("{}", "at_{}", "size_{}") for x, y in ((n.format("a"), n.format("b")), (n.format("b"), n.format("a")))]
     rest = rest.select(*(order(x, y).alias(x) for x, y in named))
     return components(links.union(_similar(docs, groups, _possible(rest)))).toDF("name", "root")
 
