@@ -95,6 +95,36 @@ def test_license_findings(docs):
     assert 200 < len(license_scan.rules())
 
 
+def test_license_notices_as_they_are_written(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": "gpl",
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT) AND Zlib": "gpl,mit,zlib",
+        "Dual licensed under MIT or Apache-2.0": "apache,mit",
+        "License: MIT": "mit",
+        "Released as GPLv3.": "gpl",
+        "LGPL v2.1 or later": "lgpl",
+        "MPL-2.0": "mozilla",
+        "BSD-3-Clause": "bsd",
+        "This work is under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported": "cc-by-nc-nd",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "boost",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published": "gpl",
+        "including commercial applications, and to alter it and redistribute it freely": "zlib",
+        "has waived all copyright and related or neighboring rights": "cc0",
+        "The committee was simply amazed by an example of the Apache tribe.": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")
+    found = {r.row.doc_id: r.labels for r in license_scan.scan(rows).collect()}
+    assert {text: found[i] for i, text in enumerate(notices)} == notices
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert line_dedup.dedup_lines(none).count() == 0
