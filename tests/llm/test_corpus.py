@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -54,6 +55,14 @@ def test_packing_round_trip(docs, texts):
         assert end <= 64
 
 
+def test_a_text_may_have_more_words_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(best_fit_packing, "REMEMBERED", 5)
+    encoder = best_fit_packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], best_fit_packing.TOKENIZER_FILE))
+    for text in ("one two three", "one two three four five six seven eight nine ten", "ten two", "a b c d e f g one"):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [best_fit_packing.END_ID]
+
+
 def test_counts_equal_a_unigram_tokenizer(docs, texts):
     vocabulary = token_counts.ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE))
     tokenizer = Tokenizer(models.Unigram([("<unk>", min(vocabulary.values())), *vocabulary.items()], 0, False))

@@ -51,8 +51,6 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, texts: tb.Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self.words) + len(hashes) > REMEMBERED:
-            self.forget()
         words = [texts.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)]
         # The tokenizer's own results are large, so few are held at a time.
         parts = (words[k : k + 5000] for k in range(0, len(words), 5000))
@@ -68,12 +66,12 @@ class WordEncoder:
         texts = tb.texts_of(column)
         starts, ends = texts.spans(tb.SPACES)
         distinct, first, place = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+        # A batch is looked up whole, so its own words are all kept, however many there are.
+        if len(self.words) + len(distinct) > REMEMBERED:
+            self.forget()
         new = ~np.isin(distinct, self.words, assume_unique=True)
         if new.any():
-            count = len(self.words)
             self.learn(texts, distinct[new], starts[first[new]], ends[first[new]])
-            if len(self.words) != count + new.sum():  # it started over, without the batch's known words
-                self.learn(texts, distinct[~new], starts[first[~new]], ends[first[~new]])
         at = np.searchsorted(self.words, distinct)[place]
         sizes, sources = self.sizes[at], self.starts[at]
         owners = texts.owners(starts)
