@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from txlake.llm import best_fit_packing, components, embedding_neighbours, sharding, source_mixing, token_counts
 
 
@@ -55,6 +56,16 @@ def test_packing_round_trip(docs, texts):
         assert end <= 64
 
 
+def test_the_pipeline_ends_in_training_sequences(spark, docs, texts):
+    packed = corpus_pipeline.packing(spark, docs, "")
+    found = {r.sequence_id: r.ids for r in best_fit_packing.sequences(packed).collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], best_fit_packing.TOKENIZER_FILE))
+    wanted = [i for _, t in texts for i in tokenizer.encode(t or "", add_special_tokens=False).ids + [best_fit_packing.END_ID]]
+    assert sorted(i for ids in found.values() for i in ids) == sorted(wanted)
+    for r in packed.collect():
+        assert found[r.sequence_id][r.offset : r.offset + r.length] == r.ids
+
+
 def test_a_text_may_have_more_words_than_are_remembered(monkeypatch):
     monkeypatch.setattr(best_fit_packing, "REMEMBERED", 5)
     encoder = best_fit_packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], best_fit_packing.TOKENIZER_FILE))

@@ -159,6 +159,9 @@ def best_fit_blocks(counts: dict[int, int], capacity: int = SEQUENCE) -> list[tu
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows that have a ``length`` of at most ``capacity``."""
+    if "ids" in pieces.columns:  # places are found without the ids, which are then shuffled once
+        whole = materialise(pieces).withColumn("place", F.monotonically_increasing_id())
+        return whole.join(pack(whole.select("place", "length"), capacity).drop("length"), "place").drop("place")
     columns = pieces.columns
     pieces = materialise(pieces).select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("line"))
     tallies = materialise(pieces.groupBy("length", "part").agg(F.count("*").alias("pieces")))
@@ -181,8 +184,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda x: x["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    return pack(token_pieces(docs))
+def pack_documents(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    return pack(token_pieces(docs, with_ids=with_ids))
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
