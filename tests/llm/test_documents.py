@@ -74,6 +74,13 @@ def test_similar_sets_share_a_component(docs, texts):
     assert kept.count(2) == 1 and kept.count(10) == 1 and not {3, 5, 6, 11} & set(kept)
 
 
+def test_one_text_of_each_group_stays(spark):
+    near = lambda word, last: " ".join([*(f"{word}{i}" for i in range(100)), last])
+    rows = [(1, near("a", "x")), (1, near("a", "y")), (None, near("a", "z")), (None, near("b", "x")), (None, near("b", "y")), (None, None), (2, "")]
+    kept = ngram_join.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert by_text((r.doc_id, (r.text or "")[:1]) for r in kept) == by_text([(1, "a"), (None, "b"), (None, ""), (2, "")])
+
+
 def test_passages_found_elsewhere_go(docs, texts):
     words = [WORD.findall(t or "") for _, t in texts]
     windows = Counter(tuple(w[k : k + 35]) for w in words for k in range(len(w) - 34))

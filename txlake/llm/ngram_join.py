@@ -211,12 +211,17 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     return components(links.union(_similar(docs, groups, _possible(rest)))).toDF("name", "root")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every row's ``ref``, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+def _rooted(docs: DataFrame, least: Column) -> tuple[DataFrame, DataFrame]:
+    """All rows' sketches; and ``name``, ``least`` over its rows and ``root`` for every group with words."""
     sketches = materialise(shingle_prefixes(docs, common_shingles(docs)))
     roots = similar_groups(docs, sketches)
-    smallest = sketches.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("least"))
-    smallest = materialise(smallest.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name")))
+    smallest = sketches.where("n_shingles > 0").groupBy("name").agg(least.alias("least"))
+    return sketches, materialise(smallest.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name")))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Every row's ``ref``, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+    sketches, smallest = _rooted(docs, F.min("doc_id"))
     whole = smallest.groupBy("root").agg(F.min("least").alias("component_id"))
     ids = smallest.join(whole, "root").select("name", "component_id")
     linked = sketches.drop("rare", "prefix").join(ids, "name", "left")
@@ -232,9 +237,11 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """One document of each component, that with the smallest id; repeated rows count once.
 
-    Documents without words link with nothing and all stay, as do rows with a null
-    id whose component offers no other id, once for each text.
+    Null ids come last, and among texts with the same id a hash decides. Documents
+    without words link with nothing and all stay.
     """
-    kept = near_duplicates(docs).where("n_shingles = 0 or doc_id <=> component_id").select("ref").distinct()
+    sketches, smallest = _rooted(docs, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "ref")))
+    first = smallest.groupBy("root").agg(F.min("least")["ref"].alias("ref")).select("ref")
+    kept = first.union(sketches.where("n_shingles = 0").select("ref")).distinct()
     rows = docs.select(F.struct("*").alias("row"), row_ref().alias("ref")).join(kept, "ref", "left_semi")
     return rows.dropDuplicates(["ref"]).select("row.*")
