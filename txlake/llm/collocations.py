@@ -38,6 +38,9 @@ _TILE = 1 << TILE_BITS
 #: Bits of the table of frequent names, 8 MB.
 MEMBER_BITS = 26
 
+#: Bytes of text that a task works on at a time.
+PIECE = 3 << 20
+
 _BETWEEN = np.zeros(256, bool)
 _BETWEEN[list(b".,;:!?\n\x0b\x0c\r")] = True
 _APART = _BETWEEN.copy()
@@ -93,7 +96,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``name``, ``lang``, ``phrase`` and ``n`` of every word; a language's row without a phrase counts all its words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tb.in_pieces(batches):
+        for batch in tb.in_pieces(batches, size=PIECE):
             words, langs = Words.of(batch), batch.column("lang")
             names, first, times = np.unique(words.names, return_index=True, return_counts=True)
             found = [pa.array(names.view(np.int64)), langs.take(pa.array(words.texts.owners(words.starts[first]))), words.written(first), pa.array(times)]
@@ -145,7 +148,7 @@ def _overlapping(docs: DataFrame, units: DataFrame, length: int, least: int) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, bits = KeyTable(ranks.value), members.value
-        for batch in tb.in_pieces(batches):
+        for batch in tb.in_pieces(batches, size=PIECE):
             names, follows = Words.of(batch).phrases(length)
             place = (names << np.uint64(1)) >> np.uint64(64 - MEMBER_BITS)
             often = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

@@ -46,6 +46,9 @@ RATE = 0.3
 #: The larger, the less a feature learns from its first tokens.
 CAUTION = 1.0
 
+#: Bytes of text that a task works on at a time.
+PIECE = 3 << 20
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _END = np.uint64(1)
@@ -71,7 +74,7 @@ def token_counts(docs: DataFrame) -> DataFrame:
     """``name`` and ``n`` of every distinct token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tb.in_pieces(batches):
+        for batch in tb.in_pieces(batches, size=PIECE):
             names, times = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(times)], ["name", "n"])
 
@@ -111,7 +114,7 @@ def neighbour_counts(docs: DataFrame, names: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, sums = KeyTable(shared.value), np.zeros(len(shared.value) * ANCHORS, np.int64)
-        for batch in tb.in_pieces(batches):
+        for batch in tb.in_pieces(batches, size=PIECE):
             rank = table.find(_tokens(batch.column("text"))[0]).astype(np.int64)
             anchor = np.where(rank < 0, ANCHORS - 1, np.minimum(rank, ANCHORS - 1))
             for word, near in ((rank[1:], anchor[:-1]), (rank[:-1], anchor[1:])):
@@ -216,7 +219,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, tokens: int, rounds: int = 1)
             table, scorer = KeyTable(words.names), Scorer(start.copy(), words.prior)
             own = scorer.weights
             seen, squares = np.zeros(FEATURES, np.float32), np.full(FEATURES, CAUTION, np.float32)
-            for batch in tb.in_pieces(batches):
+            for batch in tb.in_pieces(batches, size=PIECE):
                 _, _, _, kind, features = words.read(table, batch.column("text"))
                 for at in range(0, len(kind), STEP):
                     f, y = features[:, at : at + STEP], kind[at : at + STEP]
@@ -242,7 +245,7 @@ def score(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataF
         words, learned = shared.value
         table, scorer = KeyTable(words.names), Scorer(learned, words.prior)
         share, within = np.append(words.share, 0), np.append(words.within, 0)  # rank -1 is the last
-        for batch in tb.in_pieces(batches):
+        for batch in tb.in_pieces(batches, size=PIECE):
             names, bounds, rank, kind, features = words.read(table, batch.column("text"))
             model = within[rank]
             for at in range(0, len(kind), STEP):

@@ -115,15 +115,15 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(raw, at - at[0])
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches by rows so that each holds about eight megabytes of text, or one longer text."""
+def in_pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches by rows so that each holds at most ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = np.diff(texts_of(batch.column(column)).offsets)
         total = np.cumsum(sizes)
         first = 0
         while first < batch.num_rows:
             before = total[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(total, before + BATCH_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(first, last - first)
             first = last
 
