@@ -46,3 +46,14 @@ def dropped_duplicates(df: DataFrame, keys: Sequence[str], label: str) -> DataFr
     joined = df.join(kept, list(keys), "inner")
     removed = (F.col("kafka_partition") != F.col("kept_partition")) | (F.col("kafka_offset") != F.col("kept_offset"))
     return joined.filter(removed).withColumn("dropped_by", F.lit(label))
+
+
+def drop_retry_copies(silver: DataFrame) -> DataFrame:
+    """Stored Silver rows without the copies that a retried write left: equal in all but their two processing times.
+
+    The copy written first stays. Null equals null and NaN equals NaN. Grouping adds up
+    within each input partition first, so a row stored very often is no burden.
+    """
+    clocks = ["silver_processed_ts", "bronze_ingest_ts"]
+    kept = silver.groupBy(*[c for c in silver.columns if c not in clocks]).agg(F.min(F.struct(*clocks)).alias("_clocks"))
+    return kept.select("*", "_clocks.*").select(*silver.columns)

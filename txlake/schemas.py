@@ -125,6 +125,7 @@ LAYERS = {
     "bronze": ("bronze/transactions", BRONZE_SCHEMA, ["event_date", "write_id"]),
     "quarantine": ("quarantine/transactions", QUARANTINE_SCHEMA, ["write_id"]),
     "silver": ("silver/transactions", SILVER_SCHEMA, ["event_date", "write_id"]),
+    "restated": ("silver_restated/transactions", SILVER_SCHEMA, ["event_date", "write_id"]),
     "gold": ("gold/metrics", GOLD_SCHEMA, ["window_date", "write_id"]),
     "snapshot": ("gold/snapshot", STORED_SNAPSHOT_SCHEMA, []),
 }
