@@ -18,6 +18,7 @@ import bisect
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,40 +32,69 @@ from txlake.llm.tables import materialise, read_table
 SEQUENCE = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a worker remembers before it starts over.
-REMEMBERED = 1_500_000
+#: Parts of words that a worker remembers before it starts over.
+REMEMBERED = 2_000_000
+#: Bytes of text that a worker encodes at a time.
+PIECE = 2 << 20
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: Kinds of bytes: white space, letter, sign, digit, and all that may belong with its neighbours.
+_SPACE, _LETTER, _SIGN, _DIGIT, _OTHER = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[33:127] = _SIGN
+_KIND[ord("'")] = _OTHER
+_KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KIND[48:58] = _DIGIT
+_KIND[tb.SPACES] = _SPACE
+#: Whether a part of a word ends between two kinds.
+_APART = np.array([[a != b and _OTHER not in (a, b) or _SPACE in (a, b) and a != b or a == b == _DIGIT for b in range(5)] for a in range(5)]).ravel()
+
+
+def word_parts(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the parts of words that the tokenizer looks at on their own: letters, signs, and each digit."""
+    kind = np.zeros(len(texts.data) + 2, np.uint8)
+    kind[1:-1] = _KIND[texts.data]
+    edge = _APART[kind[:-1] * 5 + kind[1:]]
+    edge[texts.offsets] = True  # no part goes on in the next text
+    return np.flatnonzero(edge & (kind[1:] != _SPACE)), np.flatnonzero(edge & (kind[:-1] != _SPACE))
 
 
 class WordEncoder:
-    """Token ids of whole texts, for tokenizers that never join tokens over white space.
+    """Token ids of whole texts, for tokenizers that ignore case and never join letters, digits and signs.
 
-    Each distinct word is encoded once and looked up by its hash afterwards.
+    Each distinct part of a word is encoded once and looked up by its hash afterwards.
     """
 
     def __init__(self, file: str) -> None:
+        # Spark runs a worker for each core, and threads of the tokenizer's own would each keep memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(file)
         self.forget()
 
     def forget(self) -> None:
         self.words = np.zeros(0, np.uint64)
-        self.starts = self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
 
     def learn(self, texts: tb.Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        words = [texts.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)]
-        # The tokenizer's own results are large, so few are held at a time.
-        parts = (words[k : k + 5000] for k in range(0, len(words), 5000))
-        found = [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())])
+        raw, sizes, ids = texts.data.tobytes(), [], []
+        words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+        for k in range(0, len(words), 2000):  # the tokenizer's own results are large, so few are held at a time
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[k : k + 2000], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), self.ids.dtype, sizes[-1].sum()))
+        sizes = np.concatenate(sizes)
+        begins = (len(self.ids) + np.cumsum(sizes) - sizes).astype(np.int32)
+        self.ids = np.concatenate([self.ids, *ids])
         at = np.searchsorted(self.words, hashes)
         self.words, self.starts, self.sizes = (np.insert(old, at, new) for old, new in ((self.words, hashes), (self.starts, begins), (self.sizes, sizes)))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, an end id after each text, and the bounds of each text in them."""
         texts = tb.texts_of(column)
-        starts, ends = texts.spans(tb.SPACES)
+        texts.data = _LOWER[texts.data]
+        starts, ends = word_parts(texts)
         distinct, first, place = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
         # A batch is looked up whole, so its own words are all kept, however many there are.
         if len(self.words) + len(distinct) > REMEMBERED:
@@ -76,12 +106,15 @@ class WordEncoder:
         sizes, sources = self.sizes[at], self.starts[at]
         owners = texts.owners(starts)
         documents = len(texts.offsets) - 1
-        begins = np.cumsum(sizes) - sizes + owners  # each earlier text has an end id
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
         totals = np.bincount(owners, sizes, documents).astype(np.int64) + 1
         bounds = np.concatenate([[0], np.cumsum(totals)])
+        # Where each id comes from, were all of them in a row; then each earlier text adds its end id.
+        steps = np.arange(sizes.sum()) + np.repeat(sources - before, sizes)
         ids = np.full(bounds[-1], END_ID, np.uint32)
-        steps = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        ids[np.repeat(begins, sizes) + steps] = self.ids[np.repeat(sources, sizes) + steps]
+        inner = np.ones(len(ids), bool)
+        inner[bounds[1:] - 1] = False
+        ids[inner] = self.ids[steps]
         return ids, bounds
 
 
@@ -98,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, length: int
         file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
         if file not in _encoders:
             _encoders[file] = WordEncoder(file)
-        for batch in tb.in_pieces(batches):
+        for batch in tb.in_pieces(batches, size=PIECE):
             ids, bounds = _encoders[file].encode(batch.column("text"))
             totals = np.diff(bounds)
             pieces = -(-totals // length)
