@@ -35,6 +35,9 @@ MAX_COMMON = 200_000
 #: Up to so many documents to verify, their 8-byte names are broadcast; beyond, texts are shuffled to them.
 BROADCAST_NAMES = 2_000_000
 
+#: From so many possible pairs on, the shingles that only one text holds are counted.
+BUSY = 2000
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -160,6 +163,33 @@ def _possible(pairs: DataFrame) -> DataFrame:
     return counted.where((100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))).select("a", "b", "common")
 
 
+def _texts(docs: DataFrame, groups: DataFrame, names: DataFrame) -> DataFrame:
+    """``name`` and the whole set of ``shingles`` of the groups named."""
+    named = materialise(names.join(groups.select("name", "ref"), "name"))
+    wanted = named.select("ref")
+    if named.count() <= BROADCAST_NAMES:
+        wanted = F.broadcast(wanted)
+    texts = docs.select(row_ref().alias("ref"), "text").join(wanted, "ref", "left_semi").dropDuplicates(["ref"])
+    return _shingle_sets(texts).join(named, "ref").select("name", "shingles")
+
+
+def _within_reach(docs: DataFrame, groups: DataFrame, placed: DataFrame) -> DataFrame:
+    """Adds ``reach``, the most shingles that a group can share with another of the same prefix shingle.
+
+    Many texts may hold one passage, or be copies with many edits, and yet link with
+    few others. What only one of them holds can't be shared, so for shingles that would
+    make many pairs those are counted. Groups that are out of everyone's reach go.
+    """
+    apart = F.count_if(F.col("root") != F.col("main"))
+    busy = materialise(placed.groupBy("shingle").agg((apart * F.count("*")).alias("pairs")).where(F.col("pairs") >= BUSY).select("shingle"))
+    crowd = placed.join(busy, "shingle", "left_semi")
+    rows = _texts(docs, groups, crowd.select("name").distinct()).select("name", F.explode("shingles").alias("shingle"))
+    alone = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("name").alias("name")).where("n = 1").groupBy("name").agg(F.count("*").alias("alone"))
+    crowd = crowd.join(materialise(alone), "name", "left").withColumn("reach", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
+    quiet = placed.join(busy, "shingle", "left_anti").withColumn("reach", F.col("size"))
+    return materialise(crowd.where(100 * F.col("reach") >= PERCENT * F.col("size")).unionByName(quiet))
+
+
 def _side(side: str) -> list[Column]:
     return [F.col(name).alias(f"{name}_{side}") for name in ("size", "at")]
 
@@ -170,12 +200,7 @@ _SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, siz
 def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = materialise(pairs.select("a", "b"))
-    named = materialise(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(groups.select("name", "ref"), "name"))
-    wanted = named.select("ref")
-    if named.count() <= BROADCAST_NAMES:
-        wanted = F.broadcast(wanted)
-    texts = docs.select(row_ref().alias("ref"), "text").join(wanted, "ref", "left_semi").dropDuplicates(["ref"])
-    sets = materialise(_shingle_sets(texts).join(named, "ref").select("name", "shingles"))
+    sets = materialise(_texts(docs, groups, pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()))
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return materialise(both.where((100 + PERCENT) * shared >= PERCENT * (F.size("set_a") + F.size("set_b"))).select("a", "b"))
@@ -200,10 +225,11 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     roots = components(links).toDF("name", "root")
     placed = rows.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
     main = placed.where("name = leader").select("shingle", F.col("root").alias("main"))
-    placed = materialise(placed.join(main, "shingle"))
-    others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), *_side("a"))
-    every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), *_side("b"))
-    rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_SIZES_ALLOW}")
+    placed = _within_reach(docs, groups, materialise(placed.join(main, "shingle")))
+    others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), F.col("reach").alias("reach_a"), *_side("a"))
+    every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), F.col("reach").alias("reach_b"), *_side("b"))
+    reachable = f"{100 + PERCENT} * least(reach_a, reach_b) >= {PERCENT} * (size_a + size_b)"
+    rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_SIZES_ALLOW} and {reachable}")
     swap = F.col("a") > F.col("b")
     order = lambda one, two: F.when(swap, F.col(two)).otherwise(F.col(one))
     named = [(x, y) for n in ("{}", "at_{}", "size_{}") for x, y in ((n.format("a"), n.format("b")), (n.format("b"), n.format("a")))]
