@@ -14,14 +14,15 @@ usable examples the list is empty and only the fixed rules decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from txlake.functions.rows import evaluate_once
 from txlake.llm import textbytes as tb
 from txlake.llm.tables import read_table
 
@@ -40,6 +41,8 @@ SHARES = {
 FEATURES = ("n_words", *SHARES)
 #: The most labelled rows the learner reads; they are the first by a hash of their id.
 MAX_EXAMPLES = 20_000
+#: Bytes of text that are measured at a time.
+PIECE = 3 << 20
 
 
 def _table(characters: str) -> np.ndarray:
@@ -86,6 +89,16 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+@F.arrow_udf(T.StructType([T.StructField(n, T.LongType()) for n in (*COUNTS, *MORE_COUNTS)]))
+def _statistics(texts: pa.Array) -> pa.Array:
+    """All counts of each text. Only texts travel to Python, and only numbers come back."""
+    names, parts = (*COUNTS, *MORE_COUNTS), []
+    for part in tb.in_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], size=PIECE):
+        found = _measure(part.column("text"))
+        parts.append(pa.StructArray.from_arrays([pa.array(found[n].astype(np.int64)) for n in names], list(names)))
+    return pa.concat_arrays(parts)
+
+
 def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """The named columns of every row, with its counts.
 
@@ -94,16 +107,8 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text:
     the same text holds more than once.
     """
     names = (*COUNTS, *MORE_COUNTS)
-    packed = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tb.in_pieces(batches):
-            found = _measure(batch.column("text"))
-            arrays = [pa.array(found[n].astype(np.int64)) for n in names]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *arrays], ["row", *names])
-
-    kind = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(measure, f"row {kind}, " + ", ".join(f"{n} bigint" for n in names))
+    measured = docs.select(F.struct(*keep).alias("row"), _statistics(F.col(text).cast("string")).alias("counts"))
+    return evaluate_once(measured).select("row", *(F.col(f"counts.{n}").alias(n) for n in names))
 
 
 def feature_columns() -> dict[str, Column]:
