@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from txlake.llm import ngram_join
 
 
@@ -34,9 +32,7 @@ def plain(rows):
     return {i: find(i) for i in range(len(rows))}
 
 
-@pytest.mark.parametrize("busy", [1, ngram_join.BUSY])
-def test_crowds_keep_all_their_links(spark, monkeypatch, busy):
-    monkeypatch.setattr(ngram_join, "BUSY", busy)
+def test_crowds_keep_all_their_links(spark):
     rows = crowd()
     found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == plain(rows)

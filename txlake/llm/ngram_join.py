@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txlake.llm import textbytes as tb
@@ -35,9 +35,6 @@ MAX_COMMON = 200_000
 #: Up to so many documents to verify, their 8-byte names are broadcast; beyond, texts are shuffled to them.
 BROADCAST_NAMES = 2_000_000
 
-#: From so many possible pairs on, the shingles that only one text holds are counted.
-BUSY = 2000
-
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -143,7 +140,7 @@ def _postings(groups: DataFrame) -> DataFrame:
     shared = rows.groupBy("shingle").count().where("count > 1").select("shingle")
     rows = materialise(rows.join(shared, "shingle"))
     leaders = rows.groupBy("shingle").agg(F.min(F.struct("rare", "name"))["name"].alias("leader"))
-    return rows.drop("rare").join(leaders, "shingle")
+    return rows.join(leaders, "shingle")
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -173,25 +170,19 @@ def _texts(docs: DataFrame, groups: DataFrame, names: DataFrame) -> DataFrame:
     return _shingle_sets(texts).join(named, "ref").select("name", "shingles")
 
 
-def _within_reach(docs: DataFrame, groups: DataFrame, placed: DataFrame) -> DataFrame:
-    """Adds ``reach``, the most shingles that a group can share with another of the same prefix shingle.
+def _with_reach(rows: DataFrame) -> DataFrame:
+    """Adds ``reach``, the most shingles that a group can share with a ``whole`` one, whose prefix has all its rare shingles.
 
-    Many texts may hold one passage, or be copies with many edits, and yet link with
-    few others. What only one of them holds can't be shared, so for shingles that would
-    make many pairs those are counted. Groups that are out of everyone's reach go.
+    A rare shingle that no other prefix holds is in no whole group. So many texts with
+    one passage in common, or copies with many edits, make few pairs.
     """
-    apart = F.count_if(F.col("root") != F.col("main"))
-    busy = materialise(placed.groupBy("shingle").agg((apart * F.count("*")).alias("pairs")).where(F.col("pairs") >= BUSY).select("shingle"))
-    crowd = placed.join(busy, "shingle", "left_semi")
-    rows = _texts(docs, groups, crowd.select("name").distinct()).select("name", F.explode("shingles").alias("shingle"))
-    alone = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("name").alias("name")).where("n = 1").groupBy("name").agg(F.count("*").alias("alone"))
-    crowd = crowd.join(materialise(alone), "name", "left").withColumn("reach", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
-    quiet = placed.join(busy, "shingle", "left_anti").withColumn("reach", F.col("size"))
-    return materialise(crowd.where(100 * F.col("reach") >= PERCENT * F.col("size")).unionByName(quiet))
+    held = F.count_if(F.col("at") < F.col("rare")).over(Window.partitionBy("name"))
+    kept = F.expr(f"{100 - PERCENT} * size div 100 + 1")
+    return rows.withColumns({"reach": F.col("size") - F.least("rare", kept) + held, "whole": F.col("rare") < kept})
 
 
-def _side(side: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("size", "at")]
+def _side(side: str, *more: str) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{side}") for name in ("size", "at", *more)]
 
 
 _SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)"
@@ -223,12 +214,12 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     # Then all pairs that are still in different components. The leader's component
     # stands on one side only, so a large settled group is not compared with itself.
     roots = components(links).toDF("name", "root")
-    placed = rows.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
+    placed = _with_reach(rows.join(roots, "name", "left")).withColumn("root", F.coalesce("root", "name"))
     main = placed.where("name = leader").select("shingle", F.col("root").alias("main"))
-    placed = _within_reach(docs, groups, materialise(placed.join(main, "shingle")))
-    others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), F.col("reach").alias("reach_a"), *_side("a"))
-    every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), F.col("reach").alias("reach_b"), *_side("b"))
-    reachable = f"{100 + PERCENT} * least(reach_a, reach_b) >= {PERCENT} * (size_a + size_b)"
+    placed = materialise(placed.join(main, "shingle"))
+    others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), *_side("a", "reach", "whole"))
+    every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), *_side("b", "reach", "whole"))
+    reachable = f"{100 + PERCENT} * least(if(whole_b, reach_a, size_a), if(whole_a, reach_b, size_b)) >= {PERCENT} * (size_a + size_b)"
     rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_SIZES_ALLOW} and {reachable}")
     swap = F.col("a") > F.col("b")
     order = lambda one, two: F.when(swap, F.col(two)).otherwise(F.col(one))
