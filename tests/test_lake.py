@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import model
+from txlake.operators.decode import json_decode
 from txlake.operators.reports import report_quarantine_reasons
 from txlake.plans.medallion import MedallionPlan
 from txlake.schemas import RECORD_SCHEMA
@@ -209,3 +210,10 @@ def test_layer_laws(case):
     late = plan.late.select("kafka_partition", "kafka_offset")
     assert late.join(plan.quarantine, ["kafka_partition", "kafka_offset"]).count() == 0
     assert late.join(plan.silver, ["kafka_partition", "kafka_offset"]).count() == 0
+
+
+def test_names_repeated_inside_a_value_touch_no_other_field(spark):
+    """Payloads made up for the test; the last of two equal names counts at the top, too."""
+    texts = ['{"transaction_id": 1, "amount": {"a": {"b": 1, "b": 2}}, "customer_id": 7, "merchant": "m", "event_id": "e"}', '{"amount": 3, "x": {"y": 1, "y": 2}, "merchant": "n"}']
+    rows = json_decode(spark.createDataFrame([(t,) for t in texts], "raw_value string")).collect()
+    assert [(r.transaction_id, r.customer_id, r.amount, r.merchant, r.event_id) for r in rows] == [(1, 7, None, "m", "e"), (None, None, 3.0, "n", None)]

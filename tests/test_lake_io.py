@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txlake.operators.encode import event_encode
+from txlake.plans import lake_io
 from txlake.plans.lake_io import build_lake, lake_reports
 from txlake.plans.medallion import MedallionPlan
 from txlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
@@ -183,7 +184,7 @@ def test_reports_cover_only_written_layers(spark, plan):
     write_layer(plan.silver, lake, "silver")
     found = lake_reports(spark, lake)
     assert set(found) == {"silver_totals", "silver_top_customers", "silver_per_minute"}
-    table = reports_table(found)
+    table = reports_table(spark, found)
     assert table.columns == ["report", "row"]
     rows = table.collect()
     assert {r.report for r in rows} == set(found)
@@ -206,3 +207,24 @@ def test_backfill_and_streams_share_a_lake(spark, small_dir):
         assert stored() == count
     times = lake_scan(spark, lake, "bronze").agg(F.min("bronze_ingest_ts"), F.min("event_date")).first()
     assert times[0].year > 2000 and times[1].year > 2000
+
+
+def test_triggers_in_one_interval_stay_apart(spark, tmp_path, small_dir):
+    """Two micro-batches whose newest record falls into the same ten seconds, the second one run twice as after a crash."""
+    records = read_records(spark, table_path(small_dir, "tx_records"))
+    halves = [records.where(f"offset % 2 = {i}").withColumn("timestamp", F.timestamp_seconds(F.lit(1_710_000_003 + i))) for i in (0, 1)]
+    lake = f"{tmp_path}/lake"
+    job = MedallionStream(lake, batch_key="trigger", writer="live")
+    for number, half in ((0, halves[0]), (1, halves[1]), (1, halves[1])):
+        job.process(half, number)
+    gold = lake_scan(spark, lake, "gold")
+    assert gold.groupBy("batch_id", "window_start", "customer_id").count().where("count > 1").isEmpty()
+    silver = lake_scan(spark, lake, "silver").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert len(silver) == 2 and read_snapshot(spark, lake).first().total_transactions == silver[1]["count"]
+
+
+def test_an_empty_topic_gives_empty_results(spark, tmp_path, small_dir):
+    for name in ("tx_records", "silver_history"):
+        spark.read.parquet(table_path(small_dir, name)).where("false").write.parquet(table_path(f"{tmp_path}", name))
+    for job in (lake_io.snapshot_sink, lake_io.lake_reports_job, lake_io.dedup_within_watermark_stream, lake_io.kafka_source, lake_io.medallion_stream):
+        assert job(spark, f"{tmp_path}").count() == 0, job.__name__

@@ -16,6 +16,11 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNum
 # JSON type and keep an earlier one of the same name; a variant takes the last.
 _READ_AS = T.StructType([T.StructField(f.name, f.dataType if f.dataType == T.StringType() else T.VariantType()) for f in EVENT_SCHEMA])
 
+# A variant refuses an object in which a name repeats, and the reader then gives up on all
+# that follows. It marks such payloads, and only those are read again with typed fields.
+_MARKED = T.StructType([*_READ_AS.fields, T.StructField("_unread", T.StringType())])
+_MARK_OPTIONS = _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_unread"}
+
 # Texts that count as an amount.
 _AMOUNT_TEXTS = ["NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF"]
 
@@ -38,5 +43,12 @@ def json_decode(df: DataFrame, text_col: str = "raw_value") -> DataFrame:
     The payload is parsed once into a struct, then flattened. When a name repeats,
     its last value counts, even if that has the wrong JSON type and so gives null.
     """
-    parsed = df.withColumn("_payload", F.from_json(F.col(text_col), _READ_AS, _JSON_OPTIONS))
-    return parsed.withColumns({f.name: _typed(F.col("_payload").getField(f.name), f.dataType) for f in EVENT_SCHEMA}).drop("_payload")
+    payload, text = F.col("_payload"), F.col(text_col)
+    parsed = df.withColumn("_payload", F.from_json(text, _MARKED, _MARK_OPTIONS))
+    unread = F.when(payload.getField("_unread").isNotNull(), F.from_json(text, EVENT_SCHEMA, _JSON_OPTIONS))
+    parsed = parsed.withColumn("_again", unread)
+    fields = {
+        f.name: F.when(F.col("_again").isNotNull(), F.col("_again").getField(f.name)).otherwise(_typed(payload.getField(f.name), f.dataType))
+        for f in EVENT_SCHEMA
+    }
+    return parsed.withColumns(fields).drop("_payload", "_again")

@@ -17,7 +17,7 @@ from txlake.plans.medallion import MedallionPlan
 from txlake.operators.silver import silver_project
 from txlake.schemas import RECORD_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS
 from txlake.session import new_run_dir
-from txlake.sinks.lake import lake_scan, read_snapshot, read_stored, write_layer, write_name, write_snapshot
+from txlake.sinks.lake import create_lake, lake_scan, read_snapshot, read_stored, write_layer, write_name, write_snapshot
 from txlake.sinks.topics import read_topic_folder, topic_folder_sink
 from txlake.sources.records import read_records, read_table, record_file_stream, table_path
 from txlake.sources.replay import write_topic_segments
@@ -69,6 +69,7 @@ def gold_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
     lake = new_run_dir(spark, "lake")
+    create_lake(spark, lake)
     write_snapshot(_plan(spark, folder).snapshots, lake)
     return read_snapshot(spark, lake)
 
@@ -102,16 +103,14 @@ def lake_reports(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
     return out
 
 
-def reports_table(found: dict[str, DataFrame]) -> DataFrame | None:
-    """All reports as one table: the report's name and each of its rows as JSON."""
+def reports_table(spark: SparkSession, found: dict[str, DataFrame]) -> DataFrame:
+    """All reports as one table: the report's name and each of its rows as JSON. No reports give an empty table."""
     tables = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
         for name, df in found.items()
     ]
-    if not tables:
-        return None
-    out = tables[0]
-    for t in tables[1:]:
+    out = spark.createDataFrame([], "report string, row string")
+    for t in tables:
         out = out.unionByName(t)
     return out
 
@@ -122,7 +121,7 @@ def lake_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     build_lake(_plan(spark, folder), lake)
     history = read_table(spark, folder, "silver_history")
     write_layer(history, lake, "silver", write_name("history", 0))
-    return reports_table(lake_reports(spark, lake))
+    return reports_table(spark, lake_reports(spark, lake))
 
 
 # Trigger intervals per replayed micro-batch: thirty minutes for jobs whose
@@ -219,7 +218,7 @@ def _append_stream(df: DataFrame, run: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return df.sparkSession.read.parquet(f"{run}/out")
+    return read_stored(df.sparkSession, f"{run}/out", df.schema)
 
 
 def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
