@@ -82,9 +82,9 @@ def test_snapshot_keeps_newest_batch(spark, plan):
     lake = new_run_dir(spark, "test-snapshot")
     snaps = plan.snapshots
     top = snaps.agg(F.max("batch_id")).first()[0]
-    assert write_snapshot(snaps, lake) == top
+    assert write_snapshot(snaps, lake)[1] == top
     before = lake_scan(spark, lake, "snapshot").first()
-    assert write_snapshot(snaps.filter(F.col("batch_id") < top), lake) == top
+    assert write_snapshot(snaps.filter(F.col("batch_id") < top), lake)[1] == top
     after = lake_scan(spark, lake, "snapshot").first()
     assert after.batch_id == top and after.as_of == before.as_of
 
