@@ -143,8 +143,21 @@ def _postings(groups: DataFrame) -> DataFrame:
     return rows.join(leaders, "shingle")
 
 
+def _prefix(side: str) -> str:
+    """How much of a side's order holds the first shingle that two similar sets share: less on the smaller side."""
+    smaller = "(size_a < size_b or size_a = size_b and a < b)"
+    return f"({100 - PERCENT} * size_{side} div if({smaller if side == 'a' else f'not {smaller}'}, {100 + PERCENT}, 100) + 1)"
+
+
+_SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)"
+#: Whether a common shingle of groups ``a`` and ``b`` counts.
+_MEET = f"{_SIZES_ALLOW} and at_a < {_prefix('a')} and at_b < {_prefix('b')}"
+#: Whether all that the groups may share before a common shingle, and all that follows it, is enough.
+_ENOUGH = f"{100 + PERCENT} * (least(held_a, held_b) + least(size_a - at_a, size_b - at_b)) >= {PERCENT} * (size_a + size_b)"
+
+
 def _possible(pairs: DataFrame) -> DataFrame:
-    """Pairs that may still be similar enough, from their common prefix shingles.
+    """Pairs that may still be similar enough, from their common shingles that ``_MEET``.
 
     Up to the last common one, all that the sets share has been counted. Behind it,
     one of the two prefixes holds nothing more in common, as both are in one order.
@@ -153,9 +166,8 @@ def _possible(pairs: DataFrame) -> DataFrame:
         F.count("*").alias("common"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"),
         *(F.first(c).alias(c) for c in ("size_a", "size_b")),
     )
-    prefix = {side: f"({100 - PERCENT} * size_{side} div 100 + 1)" for side in "ab"}
     most = F.col("common") + F.greatest(
-        F.least(F.expr(f"size_a - {prefix['a']}"), F.expr("size_b - at_b - 1")), F.least(F.expr("size_a - at_a - 1"), F.expr(f"size_b - {prefix['b']}"))
+        F.least(F.expr(f"size_a - {_prefix('a')}"), F.expr("size_b - at_b - 1")), F.least(F.expr("size_a - at_a - 1"), F.expr(f"size_b - {_prefix('b')}"))
     )
     return counted.where((100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))).select("a", "b", "common")
 
@@ -170,24 +182,19 @@ def _texts(docs: DataFrame, groups: DataFrame, names: DataFrame) -> DataFrame:
     return _shingle_sets(texts).join(named, "ref").select("name", "shingles")
 
 
-def _with_reach(rows: DataFrame) -> DataFrame:
-    """Adds ``reach``, the most shingles that a group can share with a ``whole`` one, whose prefix has all its rare shingles.
+def _with_held(rows: DataFrame) -> DataFrame:
+    """Adds ``held``, how many shingles before this one any other group's prefix holds.
 
-    A rare shingle that no other prefix holds is in no whole group. So many texts with
-    one passage in common, or copies with many edits, make few pairs.
+    Two groups share no others before a common shingle. So many texts with one passage
+    in common, or copies with many edits, make few pairs.
     """
-    held = F.count_if(F.col("at") < F.col("rare")).over(Window.partitionBy("name"))
-    kept = F.expr(f"{100 - PERCENT} * size div 100 + 1")
-    return rows.withColumns({"reach": F.col("size") - F.least("rare", kept) + held, "whole": F.col("rare") < kept})
+    return rows.withColumn("held", F.row_number().over(Window.partitionBy("name").orderBy("at")) - 1)
 
 
 def _side(side: str, *more: str) -> list[Column]:
     return [F.col(name).alias(f"{name}_{side}") for name in ("size", "at", *more)]
 
 
-_SIZES_ALLOW = f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)"
-
-
 def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = materialise(pairs.select("a", "b"))
@@ -208,19 +215,18 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     # First each group with the leader it shares most with: that settles most of a large set of near copies.
     leaders = rows.where("name = leader").select("shingle", F.col("name").alias("a"), *_side("a"))
     led = rows.where("name != leader").select("shingle", F.col("name").alias("b"), *_side("b"))
-    first = _possible(led.join(leaders, "shingle").where(_SIZES_ALLOW)).groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
+    first = _possible(led.join(leaders, "shingle").where(_MEET)).groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
     links = _similar(docs, groups, first)
 
     # Then all pairs that are still in different components. The leader's component
     # stands on one side only, so a large settled group is not compared with itself.
     roots = components(links).toDF("name", "root")
-    placed = _with_reach(rows.join(roots, "name", "left")).withColumn("root", F.coalesce("root", "name"))
+    placed = _with_held(rows.join(roots, "name", "left")).withColumn("root", F.coalesce("root", "name"))
     main = placed.where("name = leader").select("shingle", F.col("root").alias("main"))
     placed = materialise(placed.join(main, "shingle"))
-    others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), *_side("a", "reach", "whole"))
-    every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), *_side("b", "reach", "whole"))
-    reachable = f"{100 + PERCENT} * least(if(whole_b, reach_a, size_a), if(whole_a, reach_b, size_b)) >= {PERCENT} * (size_a + size_b)"
-    rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_SIZES_ALLOW} and {reachable}")
+    others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), *_side("a", "held"))
+    every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), *_side("b", "held"))
+    rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_MEET} and {_ENOUGH}")
     swap = F.col("a") > F.col("b")
     order = lambda one, two: F.when(swap, F.col(two)).otherwise(F.col(one))
     named = [(x, y) for n in ("{}", "at_{}", "size_{}") for x, y in ((n.format("a"), n.format("b")), (n.format("b"), n.format("a")))]
