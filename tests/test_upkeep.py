@@ -128,12 +128,16 @@ def _merchant(name):
     return re.sub(r"\s+", " ", unicodedata.normalize("NFC", name or "").lower()).strip() or None
 
 
-def test_settlement(spark, folder, silver, tmp_path):
+def _once(silver):
     kept = {}
     for r in sorted(silver, key=lambda r: (r["silver_processed_ts"], r["kafka_partition"], r["kafka_offset"], r["merchant"] is None)):
         kept.setdefault(r["transaction_id"], r)
+    return list(kept.values())
+
+
+def test_settlement(spark, folder, silver, tmp_path):
     want = defaultdict(lambda: [0, 0, 0.0])
-    for r in kept.values():
+    for r in _once(silver):
         group = want[_merchant(r["merchant"]), _code(r["currency"]), r["event_date"]]
         group[0] += 1
         group[1] += not math.isfinite(r["amount"])
@@ -161,6 +165,67 @@ def test_accounts_match_sql(spark, folder, job, sql):
         assert all(a == b or a == pytest.approx(b) for a, b in zip(got, want, strict=True))
 
 
+def test_statements(spark, folder, silver):
+    want, so_far = {}, defaultdict(lambda: [0, 0.0])
+    for r in sorted(_once(silver), key=lambda r: (r["event_ts"], r["transaction_id"])):
+        entry = so_far[r["customer_id"], _code(r["currency"])]
+        entry[0] += 1
+        entry[1] += r["amount"] if math.isfinite(r["amount"]) else 0
+        want[r["transaction_id"]] = (r["customer_id"], _code(r["currency"]), entry[0], _plain(r["event_ts"]), r["merchant"], _plain(r["amount"]), pytest.approx(entry[1]))
+    found = accounts.customer_statements(spark, folder).collect()
+    assert {r.transaction_id: tuple(_plain(v) for c, v in r.asDict().items() if c != "transaction_id") for r in found} == want
+    assert len(found) == len(want)
+
+
+def test_unusual_amounts(spark, folder, lake, silver):
+    size = lambda r: (math.isnan(r["amount"]), 0 if math.isnan(r["amount"]) else r["amount"])
+    past = defaultdict(list)
+    for r in _once(silver):
+        past[r["customer_id"], _code(r["currency"])].append(size(r))
+    want = {}
+    for r in model._first_per(model._first_per(lake["silver"], lambda r: r["event_id"]), lambda r: r["transaction_id"]):
+        earlier = past[r["customer_id"], _code(r["currency"])]
+        want[r["transaction_id"]] = (r["customer_id"], _code(r["currency"]), _plain(r["amount"]), len(earlier), sum(p >= size(r) for p in earlier))
+    found = accounts.unusual_amounts(spark, folder).collect()
+    assert {r.transaction_id: tuple(map(_plain, r))[1:] for r in found} == want and len(found) == len(want)
+
+
+def test_odd_amounts_are_ranked(spark):
+    amounts = [0.5, 0.9, 1.0, 1.0, 7.25, 2e15, 3e15, math.inf, math.nan, math.nan]
+    past = spark.createDataFrame([(1, "usd", a) for a in amounts], "customer_id long, currency string, amount double")
+    new = spark.createDataFrame([(i, 1, " USD", a) for i, a in enumerate([*amounts, 0.1, 5.0])] + [(99, 2, "USD", 1.0)], "transaction_id long, customer_id long, currency string, amount double")
+    found = {r.transaction_id: (r.past_payments, r.past_at_least) for r in payments.unusual_amounts(new, past).collect()}
+    assert found == dict(enumerate((10, n) for n in [10, 9, 8, 8, 6, 5, 4, 3, 2, 2, 10, 6])) | {99: (0, 0)}
+
+
+def _paths(value, path="$"):
+    """Types and paths of a payload whose numbers were read as (type,) tuples."""
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    yield path, value[0] if isinstance(value, tuple) else names[type(value)]
+    for name, inner in value.items() if isinstance(value, dict) else []:
+        yield from _paths(inner, f"{path}.{name}")
+    for inner in value if isinstance(value, list) else []:
+        yield from _paths(inner, f"{path}[]")
+
+
+def test_payload_fields(spark, folder):
+    made_up = [b'{"a b":[1,{"c":1.0}],"a b":[2e1,{"c":null},NaN,[]]}', b'{"a": 1} x', b"\xff", b"-5", b"[" * 100_000, b'"\\ud800"']
+    rows = [(v, datetime(2024, 1, 1, i, tzinfo=UTC)) for i, v in enumerate([*made_up, None])]
+    records = read_records(spark, table_path(folder, "tx_records")).select("value", "timestamp")
+    records = records.union(spark.createDataFrame(rows, records.schema))
+    seen = defaultdict(list)
+    for r in records.collect():
+        try:
+            told = json.loads(bytes(r.value or b"").decode(), parse_int=lambda _: ("integer",), parse_float=lambda _: ("float",), parse_constant=lambda _: ("float",))
+        except (ValueError, RecursionError):
+            continue
+        for found in set(_paths(told)):
+            seen[found].append(_plain(r.timestamp))
+    found = {tuple(r)[:2]: tuple(map(_plain, r))[2:] for r in topic_health.payload_fields(records).collect()}
+    assert found == {k: (len(v), min(v), max(v)) for k, v in seen.items()}
+    assert ("$.a b[].c", "null") in found and ("$.a b[].c", "float") not in found
+
+
 def test_late_profile(spark, folder, lake):
     delays = defaultdict(list)
     for v in lake["valid"]:

@@ -9,9 +9,14 @@ from txlake.functions import floor_div
 from txlake.functions.names import merchant_name
 from txlake.functions.text import currency_code
 from txlake.operators.dedup import first_arrival
+from txlake.operators.running import running_sums
 
 #: Payments of a customer that are counted together, as a number of spans.
 SLICE_SPANS = 12
+#: Seconds of a customer's payments that are added up together.
+STATEMENT_BLOCK = 600
+#: Amounts from here on, infinite ones and NaN included, are compared in one block.
+LARGE_AMOUNT = 1e15
 
 
 def currency_revenue(silver: DataFrame) -> DataFrame:
@@ -61,3 +66,31 @@ def payment_velocity(silver: DataFrame, span_seconds: int = 600) -> DataFrame:
     counted = rows.withColumn("payments", F.count("*").over(ahead)).where("slice = own")
     best = counted.groupBy("customer_id").agg(F.max(F.struct("payments", (-F.col("at")).alias("back"))).alias("best"))
     return best.select("customer_id", F.col("best.payments").alias("peak_payments"), F.timestamp_micros(-F.col("best.back")).alias("peak_start"))
+
+
+def customer_statements(payments: DataFrame, block_seconds: int = STATEMENT_BLOCK) -> DataFrame:
+    """Each customer's payments in one currency by time, numbered from 1, with the total so far.
+
+    Payments that are held are listed and add nothing.
+    """
+    rows = payments.select("customer_id", "transaction_id", "event_ts", "merchant", "amount", currency_code("currency").alias("currency"))
+    block = floor_div(F.unix_micros("event_ts"), block_seconds * 1_000_000)
+    sums = {"entry_no": F.lit(1), "running_total": F.when(is_held(), 0.0).otherwise(F.col("amount"))}
+    listed = running_sums(rows, ["customer_id", "currency"], block, ["event_ts", "transaction_id"], sums)
+    return listed.select("customer_id", "currency", "entry_no", "transaction_id", "event_ts", "merchant", "amount", "running_total")
+
+
+def unusual_amounts(new: DataFrame, past: DataFrame) -> DataFrame:
+    """For each new payment, how many past ones the customer made in its currency, and how many of at least its amount.
+
+    Only the different amounts of a customer are ranked. NaN counts as the largest amount.
+    """
+    by = ["customer_id", "currency"]
+    rows = lambda payments, *more: payments.select(*more, "customer_id", currency_code("currency").alias("currency"), "amount")
+    both = rows(past, F.lit(1).alias("past")).unionByName(rows(new, F.lit(0).alias("past")))
+    amounts = both.groupBy(*by, "amount").agg(F.sum("past").alias("past"))
+    falling = -F.floor(F.least("amount", F.lit(LARGE_AMOUNT)))
+    ranked = running_sums(amounts, by, falling, [F.desc("amount")], {"past_at_least": F.col("past")}).drop("past")
+    whole = amounts.groupBy(*by).agg(F.sum("past").alias("past_payments"))
+    found = rows(new, "transaction_id").join(ranked, [*by, "amount"]).join(whole, by)
+    return found.select("transaction_id", *by, "amount", "past_payments", "past_at_least")

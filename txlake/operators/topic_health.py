@@ -1,4 +1,4 @@
-"""What the topic itself shows: late arrivals, load on its partitions, and lost offsets."""
+"""What the topic itself shows: late arrivals, load on its partitions, lost offsets, and the fields that producers send."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlake.functions import floor_div, minute_start
+from txlake.functions.strict_json import typed_paths
 from txlake.operators.ranks import exact_percentiles
 
 #: Offsets that are searched for gaps together.
@@ -60,3 +61,15 @@ def offset_gaps(records: DataFrame, read_before: DataFrame, block: int = OFFSET_
         "partition", "first_offset", "last_offset", (F.col("last_offset") - F.col("first_offset") + 1).alias("lost_offsets"),
         F.when(F.col("before.offset") == F.col("first_offset") - 1, F.col("before.ts")).alias("before_ts"), F.col("after.ts").alias("after_ts"),
     )
+
+
+def payload_fields(records: DataFrame) -> DataFrame:
+    """Each path and type of value found in the payloads, with the records that hold it and when it was seen.
+
+    Fields at any depth count, those outside the lake's event schema too. Records that
+    don't parse as strict JSON are left out.
+    """
+    found = records.select("timestamp", F.explode(typed_paths("value")).alias("found"))
+    kind, path = F.substring_index("found", " ", 1), F.expr("substring(found, instr(found, ' ') + 1)")
+    seen = [F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")]
+    return found.groupBy("found").agg(*seen).select(path.alias("path"), kind.alias("type"), "records", "first_seen", "last_seen")

@@ -1,6 +1,7 @@
-"""Payment accounts from the stored Silver layer: settlement, revenue by currency, and busy customers.
+"""Payment accounts from the stored Silver layer: settlement, statements, revenue by currency, and unusual customers.
 
-Each function takes (spark, folder) where ``folder`` holds ``silver_history.parquet``.
+Each function takes (spark, folder) where ``folder`` holds ``silver_history.parquet``, and
+``tx_records.parquet`` where new payments are screened.
 """
 
 from __future__ import annotations
@@ -8,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txlake.operators import payments
+from txlake.plans.medallion import MedallionPlan
 from txlake.session import new_run_dir, work_root
-from txlake.sources.records import read_table
+from txlake.sources.records import read_records, read_table, table_path
 
 #: ``currency_revenue`` in plain SQL over a view named ``silver_history``.
 CURRENCY_REVENUE_SQL = """
@@ -56,3 +58,21 @@ def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's busiest ten minutes."""
     return payments.payment_velocity(_silver(spark, folder))
+
+
+def _payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored payments, each once, in the shared folder, as the jobs below read them more than once."""
+    work_root(spark)
+    return payments.once_per_transaction(_silver(spark, folder)).checkpoint()
+
+
+def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's payments in time order with a running total per currency."""
+    return payments.customer_statements(_payments(spark, folder))
+
+
+def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """New payments from the topic, each compared with the customer's stored ones."""
+    past = _payments(spark, folder)
+    new = MedallionPlan(read_records(spark, table_path(folder, "tx_records"))).silver_global
+    return payments.unusual_amounts(new.select("transaction_id", "customer_id", "currency", "amount").checkpoint(), past)
