@@ -52,7 +52,9 @@ def components(links: DataFrame) -> DataFrame:
     edges, steps = materialise(links.select("a", "b").where("a != b").distinct()), []
     while True:
         shares = -(-edges.count() // TASK_LINKS) or 1
-        stars = materialise(edges.repartition(shares, "a", "b").mapInArrow(_stars, "node long, root long"))
+        # The last share must be one partition; a count given with keys may come out higher.
+        dealt = edges.repartition(1) if shares == 1 else edges.repartition(shares, "a", "b")
+        stars = materialise(dealt.mapInArrow(_stars, "node long, root long"))
         if shares == 1:
             steps.append(stars)
             break
