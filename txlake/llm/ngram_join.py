@@ -135,12 +135,12 @@ def _postings(groups: DataFrame) -> DataFrame:
 
     The leader has the fewest rare shingles. Among near copies that is a text close
     to the original, which is more similar to all the others than they are to each other.
+    All of it comes from one shuffle, as most shingles are in one group only.
     """
     rows = groups.select("name", "rare", "size", F.posexplode("prefix").alias("at", "shingle"))
-    shared = rows.groupBy("shingle").count().where("count > 1").select("shingle")
-    rows = materialise(rows.join(shared, "shingle"))
-    leaders = rows.groupBy("shingle").agg(F.min(F.struct("rare", "name"))["name"].alias("leader"))
-    return rows.join(leaders, "shingle")
+    alike = Window.partitionBy("shingle")
+    found = {"holders": F.count("*").over(alike), "leader": F.min(F.struct("rare", "name")).over(alike)["name"]}
+    return materialise(rows.withColumns(found).where("holders > 1").select("shingle", "name", "size", "at", "leader"))
 
 
 def _prefix(side: str) -> str:
@@ -222,8 +222,8 @@ def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     # stands on one side only, so a large settled group is not compared with itself.
     roots = components(links).toDF("name", "root")
     placed = _with_held(rows.join(roots, "name", "left")).withColumn("root", F.coalesce("root", "name"))
-    main = placed.where("name = leader").select("shingle", F.col("root").alias("main"))
-    placed = materialise(placed.join(main, "shingle"))
+    main = F.max(F.when(F.col("name") == F.col("leader"), F.col("root"))).over(Window.partitionBy("shingle"))
+    placed = materialise(placed.withColumn("main", main))
     others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), *_side("a", "held"))
     every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), *_side("b", "held"))
     rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_MEET} and {_ENOUGH}")
