@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from txlake.plans import lake_io
 from txlake.session import new_run_dir
 from txlake.sources.records import read_records, table_path
-from txlake.sources.replay import write_topic_segments
+from txlake.sources.replay import write_even_segments, write_topic_segments
 
 
 def test_small_dump_uses_every_core(spark, small_dir):
@@ -34,3 +35,29 @@ def test_segments_replay_in_broker_order(spark, small_dir):
         spark.read.parquet(p).agg(F.min("timestamp"), F.max("timestamp")).first() for _, _, p in sorted(files)
     ]
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:])), "segments do not overlap in broker time"
+
+
+def test_even_segments_keep_intervals_whole_and_in_order(spark, small_dir):
+    records = read_records(spark, table_path(small_dir, "tx_records"))
+    folder = new_run_dir(spark, "test-even")
+    files = write_even_segments(records, folder, 12)
+    rows = spark.read.parquet(folder)
+    spans = rows.groupBy("segment").agg(F.min("timestamp").alias("a"), F.max("timestamp").alias("b"), F.count("*").alias("n"))
+    spans = spans.orderBy("segment").collect()
+    assert files == len(spans) and 2 < files <= 12
+    assert sum(s.n for s in spans) == records.count() and max(s.n for s in spans) < records.count() / 3
+    assert all(int(a.b.timestamp()) // 10 < int(b.a.timestamp()) // 10 for a, b in zip(spans, spans[1:]))
+
+
+def test_a_long_topic_replays_in_as_few_micro_batches(spark, tmp_path, small_dir):
+    """The records of one day spread over a hundred."""
+    seconds = F.unix_seconds("timestamp")
+    records = spark.read.parquet(table_path(small_dir, "tx_records")).withColumn("timestamp", F.timestamp_seconds(seconds % 86_400 * 100))
+    records.write.parquet(table_path(f"{tmp_path}", "tx_records"))
+    stream = lake_io.kafka_source(spark, f"{tmp_path}")
+    assert stream.count() == records.count()
+    run = new_run_dir(spark, "test-long")
+    seen = []
+    query = lake_io._replay(spark, f"{tmp_path}").writeStream.foreachBatch(lambda batch, number: seen.append(batch.count()))
+    query.option("checkpointLocation", run).trigger(availableNow=True).start().awaitTermination()
+    assert 1 < len(seen) <= lake_io.MICRO_BATCHES and sum(seen) == records.count()
