@@ -184,16 +184,16 @@ def medallion_stream(spark: SparkSession, folder: str) -> DataFrame:
 def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the job between two layer writes of its second micro-batch, restart it, return the final Silver."""
     run = new_run_dir(spark, "resume")
-    staged = _stage_segments(spark, folder, SEGMENT_INTERVALS)
+    topic = _replay(spark, folder)
     lake, checkpoint = f"{run}/lake", f"{run}/checkpoint"
     crashing = MedallionStream(lake, fail_after=(1, "silver"))
-    query = crashing.start(record_file_stream(spark, staged), checkpoint, available_now=True)
+    query = crashing.start(topic, checkpoint, available_now=True)
     try:
         query.awaitTermination()
     except Exception as exc:
         if "InjectedFailure" not in str(exc) and not isinstance(exc, InjectedFailure):
             raise
-    MedallionStream(lake).start(record_file_stream(spark, staged), checkpoint, available_now=True).awaitTermination()
+    MedallionStream(lake).start(topic, checkpoint, available_now=True).awaitTermination()
     return lake_scan(spark, lake, "silver")
 
 
