@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from txlake.operators import reports
 from txlake.operators.encode import event_encode as encode
 from txlake.plans.medallion import MedallionPlan
-from txlake.operators.silver import silver_project
-from txlake.schemas import RECORD_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS
+from txlake.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from txlake.session import new_run_dir
 from txlake.sinks.lake import create_lake, lake_scan, read_snapshot, read_stored, write_layer, write_name, write_snapshot
 from txlake.sinks.topics import read_topic_folder, topic_folder_sink
 from txlake.sources.records import read_records, read_table, record_file_stream, table_path
-from txlake.sources.replay import write_even_segments, write_topic_segments
+from txlake.sources.replay import write_even_segments
 from txlake.streaming.medallion import InjectedFailure, MedallionStream
 from txlake.streaming.validator import DLQ_TOPIC, DeadLetterStream
-from txlake.streaming.watermarked import WatermarkedTotals, dedup_within_watermark
+from txlake.streaming.watermarked import WatermarkedEvents, WatermarkedTotals
 
 
 def _plan(spark: SparkSession, folder: str) -> MedallionPlan:
@@ -124,19 +123,6 @@ def lake_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports_table(spark, lake_reports(spark, lake))
 
 
-# Trigger intervals per replayed micro-batch: thirty minutes for jobs whose
-# results follow from the batches in the records, not from how many come at once,
-# and one minute for the view whose watermark advances once per micro-batch.
-SEGMENT_INTERVALS = 180
-WATERMARK_SEGMENT_INTERVALS = 6
-
-
-def _stage_segments(spark: SparkSession, folder: str, intervals_per_segment: int) -> str:
-    staged = new_run_dir(spark, "topic")
-    write_topic_segments(read_records(spark, table_path(folder, "tx_records")), staged, intervals_per_segment)
-    return staged
-
-
 # Micro-batches of a replay. Each has a fixed cost and reads kept state again, so their
 # number stays the same however long the recorded topic is. They hold whole trigger
 # intervals, and the jobs' results follow from those, not from how many come at once.
@@ -226,19 +212,6 @@ def dlq_validator_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _append_stream(df: DataFrame, run: str) -> DataFrame:
-    query = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_stored(df.sparkSession, f"{run}/out", df.schema)
-
-
 def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer one-minute totals with a ten-minute watermark; each window appended once when final."""
     run = new_run_dir(spark, "watermark")
@@ -250,9 +223,9 @@ def watermarked_gold_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_within_watermark_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of the replayed topic, event-id duplicates removed across batches within the watermark."""
     run = new_run_dir(spark, "dedup")
-    staged = _stage_segments(spark, folder, WATERMARK_SEGMENT_INTERVALS)
-    events = silver_project(dedup_within_watermark(record_file_stream(spark, staged)))
-    return _append_stream(events, run).select(*SILVER_COLUMNS)
+    job = WatermarkedEvents(f"{run}/state")
+    job.start(_replay(spark, folder), f"{run}/checkpoint", available_now=True).awaitTermination()
+    return job.events(spark)
 
 
 def event_publish(spark: SparkSession, folder: str) -> DataFrame:
