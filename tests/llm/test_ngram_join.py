@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from txlake.llm import ngram_join
 
 
@@ -37,3 +39,14 @@ def test_crowds_keep_all_their_links(spark):
     found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == plain(rows)
     assert 30 < len(set(found.values())) < len(rows) - 30
+
+
+def test_parities_leave_only_pairs_that_may_be_similar(spark):
+    words = [f"w{i}" for i in range(300)]
+    # Made-up texts: one, a near copy of it, and one that shares its first third.
+    texts = [words, words[:297] + ["x", "y", "z"], words[:100] + [f"v{i}" for i in range(200)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sketches = ngram_join.shingle_prefixes(docs, np.empty(0, np.uint64))
+    groups = sketches.selectExpr("doc_id as name", "n_shingles as size", "parity")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in ngram_join._perhaps_similar(groups, pairs).collect()] == [(0, 1)]

@@ -5,9 +5,10 @@ of 0.8 or more. Documents whose prefix, size and whole set agree are one group,
 copies cost one row from there on. Two sets that similar share a shingle among the
 first fifth of each, in any order common to all; the order puts shingles found in
 many documents last and is a hash otherwise. Groups that share a prefix shingle,
-and whose sizes and positions allow the similarity, are verified on their whole
-sets: first each with the leaders of its shingles, and then every pair that the
-links found so far leave in different components.
+and whose sizes and positions allow the similarity, are verified: first each with
+the leaders of its shingles, and then every pair that the links found so far leave
+in different components. Short parities of the sets show most pairs to be too
+different, so whole sets are moved for the few others only.
 
 Defined cases: words are cut at ASCII white space and only A-Z is lower-cased; a
 text under five words is one shingle; null and empty texts have none and link with
@@ -34,6 +35,8 @@ PERCENT = 80
 MAX_COMMON = 200_000
 #: Up to so many documents to verify, their 8-byte names are broadcast; beyond, texts are shuffled to them.
 BROADCAST_NAMES = 2_000_000
+#: Bits of a set's parity. They tell sets apart up to about twice as many shingles.
+PARITY_BITS = 1024
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -103,8 +106,19 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _parities(shingles: np.ndarray, owners: np.ndarray, count: int) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls on each of ``PARITY_BITS`` places.
+
+    A shingle that two sets share changes both alike, so they differ in at most as
+    many places as there are shingles in one set only.
+    """
+    odd = np.zeros(count * PARITY_BITS, np.uint8)
+    np.add.at(odd, owners * PARITY_BITS + (tb.mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), np.uint8(1))
+    return _lists(np.packbits(odd & 1).view(np.int64), np.arange(count + 1) * (PARITY_BITS // 64))
+
+
 def shingle_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``ref``, ``doc_id``, ``n_shingles``, the name of the whole set, how many shingles are ``rare``, and its prefix in the common order."""
+    """``ref``, ``doc_id``, ``n_shingles``, the whole set's name and ``parity``, how many shingles are ``rare``, and its prefix in the common order."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +128,7 @@ def shingle_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             sizes = np.diff(bounds)
             owners = np.repeat(np.arange(len(sizes)), sizes)
             names = tb.range_hashes(tb.mix(shingles), bounds[:-1], bounds[1:])
+            parities = _parities(shingles, owners, len(sizes))
             often = np.zeros(len(shingles), bool)
             if len(late):
                 often = late[np.minimum(np.searchsorted(late, shingles), len(late) - 1)] == shingles
@@ -122,12 +137,12 @@ def shingle_prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
             kept = sizes - -(-PERCENT * sizes // 100) + (sizes > 0)
             inside = np.arange(len(shingles)) - bounds[owners] < kept[owners]
             prefix = _lists(shingles[inside], np.concatenate([[0], np.cumsum(kept)]))
-            found = [batch.column("ref"), batch.column("doc_id"), pa.array(sizes), pa.array(names.view(np.int64)), pa.array(rare), prefix]
-            yield pa.RecordBatch.from_arrays(found, ["ref", "doc_id", "n_shingles", "name", "rare", "prefix"])
+            found = [batch.column("ref"), batch.column("doc_id"), pa.array(sizes), pa.array(names.view(np.int64)), parities, pa.array(rare), prefix]
+            yield pa.RecordBatch.from_arrays(found, ["ref", "doc_id", "n_shingles", "name", "parity", "rare", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(row_ref().alias("ref"), "doc_id", "text")
-    return rows.mapInArrow(sketch, f"ref long, doc_id {kind}, n_shingles long, name long, rare long, prefix array<long>")
+    return rows.mapInArrow(sketch, f"ref long, doc_id {kind}, n_shingles long, name long, parity array<long>, rare long, prefix array<long>")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -195,49 +210,69 @@ def _side(side: str, *more: str) -> list[Column]:
     return [F.col(name).alias(f"{name}_{side}") for name in ("size", "at", *more)]
 
 
+def _perhaps_similar(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose parities do not differ in more places than similar sets may have shingles of their own."""
+    side = lambda name: groups.select(F.col("name").alias(name), F.col("size").alias(f"size_{name}"), F.col("parity").alias(f"parity_{name}"))
+    apart = "aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(f"{100 + PERCENT} * {apart} <= {100 - PERCENT} * (size_a + size_b)").select("a", "b")
+
+
 def _similar(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    pairs = materialise(pairs.select("a", "b"))
+    pairs = materialise(_perhaps_similar(groups, pairs))
     sets = materialise(_texts(docs, groups, pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()))
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return materialise(both.where((100 + PERCENT) * shared >= PERCENT * (F.size("set_a") + F.size("set_b"))).select("a", "b"))
 
 
-def similar_groups(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``name`` and ``root`` for every group that links with another; one root for each component."""
-    groups = materialise(
-        sketches.where("n_shingles > 0").groupBy("name")
-        .agg(F.min("ref").alias("ref"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"), F.first("prefix").alias("prefix"))
-    )
-    rows = _postings(groups)
-
-    # First each group with the leader it shares most with: that settles most of a large set of near copies.
+def _leader_pairs(rows: DataFrame) -> DataFrame:
+    """Each group with the leader it shares most with: that settles most of a large set of near copies."""
     leaders = rows.where("name = leader").select("shingle", F.col("name").alias("a"), *_side("a"))
     led = rows.where("name != leader").select("shingle", F.col("name").alias("b"), *_side("b"))
     first = _possible(led.join(leaders, "shingle").where(_MEET)).groupBy("b").agg(F.max(F.struct("common", "a"))["a"].alias("a"))
-    links = _similar(docs, groups, first)
+    return materialise(first.select("a", "b"))
+
 
-    # Then all pairs that are still in different components. The leader's component
-    # stands on one side only, so a large settled group is not compared with itself.
-    roots = components(links).toDF("name", "root")
+def _other_pairs(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs that are still in different components.
+
+    The leader's component stands on one side only, so a large settled group is not
+    compared with itself.
+    """
     placed = _with_held(rows.join(roots, "name", "left")).withColumn("root", F.coalesce("root", "name"))
     main = F.max(F.when(F.col("name") == F.col("leader"), F.col("root"))).over(Window.partitionBy("shingle"))
-    placed = materialise(placed.withColumn("main", main))
+    placed = materialise(placed.withColumn("main", main).drop("leader"))
     others = placed.where("root != main").select("shingle", "main", F.col("name").alias("a"), F.col("root").alias("root_a"), *_side("a", "held"))
     every = placed.select("shingle", F.col("name").alias("b"), F.col("root").alias("root_b"), *_side("b", "held"))
     rest = others.join(every, "shingle").where(f"root_a != root_b and (root_b = main or a < b) and {_MEET} and {_ENOUGH}")
     swap = F.col("a") > F.col("b")
     order = lambda one, two: F.when(swap, F.col(two)).otherwise(F.col(one))
     named = [(x, y) for n in ("{}", "at_{}", "size_{}") for x, y in ((n.format("a"), n.format("b")), (n.format("b"), n.format("a")))]
-    rest = rest.select(*(order(x, y).alias(x) for x, y in named))
-    return components(links.union(_similar(docs, groups, _possible(rest)))).toDF("name", "root")
+    return materialise(_possible(rest.select(*(order(x, y).alias(x) for x, y in named))).select("a", "b"))
+
+
+def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows' sketches; and ``name`` and ``root`` for every group that links with another, one root for each component.
+
+    A table gives way to what is still needed of it, as Spark keeps a stored one for as long as a variable names it.
+    """
+    sketches = materialise(shingle_prefixes(docs, common_shingles(docs)))
+    first = [F.first(c).alias(c) for c in ("parity", "rare", "prefix")]
+    groups = sketches.where("n_shingles > 0").groupBy("name").agg(F.min("ref").alias("ref"), F.first("n_shingles").alias("size"), *first)
+    groups = materialise(groups)
+    sketches = materialise(sketches.drop("parity", "rare", "prefix"))
+    rows = _postings(groups)
+    groups = materialise(groups.drop("rare", "prefix"))
+    links = _similar(docs, groups, _leader_pairs(rows))
+    rows = _other_pairs(rows, components(links).toDF("name", "root"))
+    return sketches, components(links.union(_similar(docs, groups, rows))).toDF("name", "root")
 
 
 def _rooted(docs: DataFrame, least: Column) -> tuple[DataFrame, DataFrame]:
     """All rows' sketches; and ``name``, ``least`` over its rows and ``root`` for every group with words."""
-    sketches = materialise(shingle_prefixes(docs, common_shingles(docs)))
-    roots = similar_groups(docs, sketches)
+    sketches, roots = similar_groups(docs)
     smallest = sketches.where("n_shingles > 0").groupBy("name").agg(least.alias("least"))
     return sketches, materialise(smallest.join(roots, "name", "left").withColumn("root", F.coalesce("root", "name")))
 
@@ -247,7 +282,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches, smallest = _rooted(docs, F.min("doc_id"))
     whole = smallest.groupBy("root").agg(F.min("least").alias("component_id"))
     ids = smallest.join(whole, "root").select("name", "component_id")
-    linked = sketches.drop("rare", "prefix").join(ids, "name", "left")
+    linked = sketches.join(ids, "name", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return linked.select("ref", "doc_id", "n_shingles", own.alias("component_id"))
 

@@ -25,6 +25,8 @@ def materialise(df: DataFrame) -> DataFrame:
     heap may put that off until the disks are full, so it is asked for here.
     """
     work_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
     written = df.checkpoint(eager=True)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    del df  # it holds on to its shuffle files
+    context._jvm.System.gc()
     return written
