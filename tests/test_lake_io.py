@@ -228,3 +228,19 @@ def test_an_empty_topic_gives_empty_results(spark, tmp_path, small_dir):
         spark.read.parquet(table_path(small_dir, name)).where("false").write.parquet(table_path(f"{tmp_path}", name))
     for job in (lake_io.snapshot_sink, lake_io.lake_reports_job, lake_io.dedup_within_watermark_stream, lake_io.kafka_source, lake_io.medallion_stream):
         assert job(spark, f"{tmp_path}").count() == 0, job.__name__
+
+
+def test_gold_of_a_write_comes_from_its_stored_silver(spark, data_dir, tmp_path, monkeypatch):
+    """Gold needs no record again, and only the rows of its own write."""
+    plan, lake, read = MedallionPlan(read_records(spark, table_path(f"{data_dir}/sf0.001", "tx_records"))), str(tmp_path / "lake"), {}
+    write = lake_io.write_layer
+
+    def noted(df, lake_root, layer, write_id=0):
+        read[layer] = df.inputFiles()
+        write(df, lake_root, layer, write_id)
+
+    monkeypatch.setattr(lake_io, "write_layer", noted)
+    build_lake(plan, lake)
+    build_lake(plan, lake, 1)
+    assert read["gold"] and all("/lake/silver/" in path for path in read["gold"])
+    assert lake_scan(spark, lake, "gold").count() == 2 * plan.gold.count()
